@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import charts, matches, players, referees, teams
-from touchline.tables import APPEARANCES, MATCH_SIDES, read_table
+from touchline.plans import batch, charts, matches, players, referees, teams
+from touchline.sources import uploads
+from touchline.tables import APPEARANCES, MATCH_SIDES, MATCH_UPLOADS, PLAYER_UPLOADS, read_table
+from touchline.workspace import fresh_folder
 
 # The club with a side in every competition: the default subject of the
 # single-team reports.
@@ -148,3 +150,94 @@ def referee_cards_per_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_report_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matches.match_report_wide(_matches(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- uploads and batches
+
+
+def _store_uploads(spark: SparkSession, tables_dir: str, kind: str) -> tuple[str, str]:
+    layout = uploads.MATCH_LAYOUT if kind == "match" else uploads.PLAYER_LAYOUT
+    source = MATCH_UPLOADS if kind == "match" else PLAYER_UPLOADS
+    root = fresh_folder(spark, f"{kind}-csv")
+    rows_path, rejects_path = f"{root}/rows", f"{root}/quarantine"
+    uploads.store_uploads(read_table(spark, tables_dir, source), layout, rows_path, rejects_path)
+    return rows_path, rejects_path
+
+
+def read_match_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the match uploads, store typed rows and quarantine, return the typed rows."""
+    rows_path, _ = _store_uploads(spark, tables_dir, "match")
+    return spark.read.parquet(rows_path)
+
+
+def match_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the match uploads and return the stored quarantine."""
+    _, rejects_path = _store_uploads(spark, tables_dir, "match")
+    return spark.read.parquet(rejects_path)
+
+
+def read_player_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the player uploads, store typed rows and quarantine, return the typed rows."""
+    rows_path, _ = _store_uploads(spark, tables_dir, "player")
+    return spark.read.parquet(rows_path)
+
+
+def player_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the player uploads and return the stored quarantine."""
+    _, rejects_path = _store_uploads(spark, tables_dir, "player")
+    return spark.read.parquet(rejects_path)
+
+
+def batch_parameters(spark: SparkSession, players_df: DataFrame, team: str) -> batch.BatchParameters:
+    row = players.regular_player(players_df, team).first()
+    return batch.BatchParameters(
+        team=team, opponent=team, player=row["player"] if row else "",
+        first_gameweek=FIRST_GAMEWEEK, last_gameweek=LAST_GAMEWEEK,
+    )
+
+
+def report_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run and save all twelve reports into a new folder; one row per report with its row count."""
+    out = out_dir or fresh_folder(spark, "report-batch")
+    players_df = _players(spark, tables_dir)
+    params = batch_parameters(spark, players_df, FEATURED_TEAM)
+    return batch.run_report_batch(spark, _matches(spark, tables_dir), players_df, out, params)
+
+
+def resume_report_batch(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Complete a report batch in ``out_dir`` that an earlier run left unfinished."""
+    players_df = _players(spark, tables_dir)
+    params = batch_parameters(spark, players_df, FEATURED_TEAM)
+    return batch.run_report_batch(spark, _matches(spark, tables_dir), players_df, out_dir, params, resume=True)
+
+
+def export_report_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the three charted reports as CSV folders; one row per folder with its row count."""
+    out = out_dir or fresh_folder(spark, "charted-reports")
+    return batch.export_charted_reports(
+        spark, _matches(spark, tables_dir), _players(spark, tables_dir), out, FIRST_GAMEWEEK, LAST_GAMEWEEK
+    )
+
+
+def uploads_to_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole job from raw uploads to saved reports.
+
+    Both upload tables are parsed and stored with their quarantines; the
+    stored typed rows (re-sent files counted each time) then feed the report
+    batch.  The team is ``FEATURED_TEAM`` when it occurs in the uploads, else
+    the team with the most rows; the player is that team's most regular one.
+    """
+    out = (out_dir or fresh_folder(spark, "uploads-to-reports")).rstrip("/")
+    uploads.store_uploads(
+        read_table(spark, tables_dir, MATCH_UPLOADS), uploads.MATCH_LAYOUT,
+        f"{out}/tables/matches", f"{out}/quarantine/matches",
+    )
+    uploads.store_uploads(
+        read_table(spark, tables_dir, PLAYER_UPLOADS), uploads.PLAYER_LAYOUT,
+        f"{out}/tables/players", f"{out}/quarantine/players",
+    )
+    matches_df = spark.read.parquet(f"{out}/tables/matches").drop("file", "line_no")
+    players_df = spark.read.parquet(f"{out}/tables/players").drop("file", "line_no")
+    chosen = batch.choose_team(matches_df, FEATURED_TEAM).first()
+    params = batch_parameters(spark, players_df, chosen["team"] if chosen else FEATURED_TEAM)
+    return batch.run_report_batch(spark, matches_df, players_df, f"{out}/reports", params)
