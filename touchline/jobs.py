@@ -11,9 +11,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import batch, charts, matches, players, referees, teams
+from touchline.operators import exact_distinct
+from touchline.plans import (
+    batch,
+    charts,
+    current,
+    matches,
+    player_stats,
+    players,
+    quality,
+    referees,
+    standings,
+    teams,
+)
 from touchline.sources import uploads
-from touchline.tables import APPEARANCES, MATCH_SIDES, MATCH_UPLOADS, PLAYER_UPLOADS, read_table
+from touchline.tables import (
+    APPEARANCE_UPDATES,
+    APPEARANCES,
+    MATCH_SIDES,
+    MATCH_UPLOADS,
+    PLAYER_UPLOADS,
+    read_table,
+)
 from touchline.workspace import fresh_folder
 
 # The club with a side in every competition: the default subject of the
@@ -241,3 +260,159 @@ def uploads_to_reports(spark: SparkSession, tables_dir: str, out_dir: str | None
     chosen = batch.choose_team(matches_df, FEATURED_TEAM).first()
     params = batch_parameters(spark, players_df, chosen["team"] if chosen else FEATURED_TEAM)
     return batch.run_report_batch(spark, matches_df, players_df, f"{out}/reports", params)
+
+
+# ---------------------------------------------------------------- stored tables
+
+
+def _written(spark: SparkSession, df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+    path = fresh_folder(spark, label)
+    current.write_table(df, path, partition_by)
+    return spark.read.parquet(path).select(*df.columns)
+
+
+def dedupe_match_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write match_sides without exact copies and return the stored table."""
+    return _written(spark, exact_distinct(_matches(spark, tables_dir)), "match-sides-distinct")
+
+
+def dedupe_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write appearances without exact copies and return the stored table."""
+    return _written(spark, exact_distinct(_players(spark, tables_dir)), "appearances-distinct")
+
+
+def latest_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the latest version of every appearance and return the stored table."""
+    return _written(spark, quality.latest_appearances(_players(spark, tables_dir)), "appearances-latest")
+
+
+def merge_appearance_updates(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the correction feed into a stored latest-state appearance table.
+
+    Without ``table_path`` a new table is started from the latest
+    appearances; the feed is then merged into it in place.
+    """
+    path = table_path or fresh_folder(spark, "appearances-current")
+    if table_path is None:
+        current.write_table(quality.latest_appearances(_players(spark, tables_dir)), path, "season")
+    current.merge_updates(spark, path, read_table(spark, tables_dir, APPEARANCE_UPDATES))
+    return current.read_appearance_table(spark, path)
+
+
+def append_new_appearances(
+    spark: SparkSession, tables_dir: str, table_path: str | None = None, mark_path: str | None = None
+) -> DataFrame:
+    """Append the appearances that arrived since the last run to a stored table and return it."""
+    root = fresh_folder(spark, "appearances-appended")
+    table = table_path or f"{root}/table"
+    mark = mark_path or f"{root}/high_water_mark"
+    current.append_new_rows(spark, _players(spark, tables_dir), table, mark)
+    return current.read_appearance_table(spark, table)
+
+
+# ---------------------------------------------------------------- quality checks
+
+
+def ambiguous_match_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.ambiguous_match_keys(_matches(spark, tables_dir))
+
+
+def match_side_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.match_side_conflicts(_matches(spark, tables_dir))
+
+
+def unpaired_match_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unpaired_match_sides(_matches(spark, tables_dir))
+
+
+def orphan_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_appearances(_players(spark, tables_dir), _matches(spark, tables_dir))
+
+
+def player_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.player_name_variants(_players(spark, tables_dir))
+
+
+def team_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.team_name_variants(_players(spark, tables_dir), _matches(spark, tables_dir))
+
+
+def card_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.card_reconciliation(_matches(spark, tables_dir), _players(spark, tables_dir))
+
+
+def goal_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.goal_reconciliation(_matches(spark, tables_dir), _players(spark, tables_dir))
+
+
+def arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.arrival_lateness(_matches(spark, tables_dir))
+
+
+def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_uploads(
+        read_table(spark, tables_dir, MATCH_UPLOADS), read_table(spark, tables_dir, PLAYER_UPLOADS)
+    )
+
+
+# ---------------------------------------------------------------- standings and player figures
+
+
+def league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return standings.league_table(_matches(spark, tables_dir))
+
+
+def home_away_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return standings.home_away_split(_matches(spark, tables_dir))
+
+
+def xg_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return standings.xg_performance(_matches(spark, tables_dir))
+
+
+def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return standings.head_to_head(_matches(spark, tables_dir))
+
+
+def clean_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return standings.clean_sheets(_matches(spark, tables_dir))
+
+
+def team_form_last5(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return standings.team_form_last5(_matches(spark, tables_dir))
+
+
+def player_season_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_stats.player_season_totals(_players(spark, tables_dir))
+
+
+def goals_per_90(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_stats.goals_per_90(_players(spark, tables_dir))
+
+
+def scoring_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_stats.scoring_streaks(_players(spark, tables_dir))
+
+
+def cumulative_goals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_stats.cumulative_goals(_players(spark, tables_dir))
+
+
+def top_creators_per_team(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_stats.top_creators_per_team(_players(spark, tables_dir))
+
+
+def player_team_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_stats.player_team_moves(_players(spark, tables_dir))
+
+
+def season_goal_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_stats.season_goal_rollup(_players(spark, tables_dir))
+
+
+def discipline_by_opponent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_stats.discipline_by_opponent(_players(spark, tables_dir))
+
+
+def minutes_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_stats.minutes_share(_players(spark, tables_dir))
