@@ -1,0 +1,38 @@
+"""Publishing streaming aggregates as a per-batch changelog and reading the current state."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def batch_path(out_dir: str, batch_id: int) -> str:
+    return f"{out_dir.rstrip('/')}/batch={batch_id}"
+
+
+def publish_changes(out_dir: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch's changed keys to its own folder.
+
+    The folder is overwritten if the batch is replayed, so every batch is
+    published exactly once whatever the number of restarts.
+    """
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(batch_path(out_dir, batch_id))
+
+    return publish
+
+
+def current_state(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> DataFrame:
+    """The newest published row of every key.
+
+    Keys may be null; null keys group together as in the aggregate that
+    produced them.  Computed as a ``max_by`` over the batch number, which
+    aggregates partially on the map side.
+    """
+    changes = spark.read.parquet(out_dir)
+    values = [c for c in changes.columns if c != "batch"]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_row"))
+    return latest.select("_row.*")
