@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import exact_distinct
 from touchline.plans import (
+    approx,
     batch,
     charts,
     current,
     matches,
+    models,
     player_stats,
     players,
     quality,
@@ -416,3 +418,42 @@ def discipline_by_opponent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def minutes_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return player_stats.minutes_share(_players(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- approximations and models
+
+
+def approx_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_players(_players(spark, tables_dir))
+
+
+def approx_creativity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_creativity_quantiles(_players(spark, tables_dir))
+
+
+def approx_top_scorers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_scorers(_players(spark, tables_dir))
+
+
+def elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.elo_ratings(_matches(spark, tables_dir))
+
+
+def team_strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.team_strength_ratings(_matches(spark, tables_dir))
+
+
+def outcome_from_xg_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.outcome_from_xg_model(_matches(spark, tables_dir))
+
+
+def goals_from_xg_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.goals_from_xg_calibration(_matches(spark, tables_dir))
+
+
+def player_role_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.player_role_clusters(_players(spark, tables_dir))
+
+
+def red_card_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.red_card_risk(_players(spark, tables_dir), _matches(spark, tables_dir))
