@@ -1,12 +1,26 @@
-"""Removing repeated deliveries."""
+"""Removing repeated deliveries.
+
+The delivered tables promise which columns identify a copy: two
+``match_sides`` rows equal in competition, kickoff, loaded_at and team are
+copies, as are two ``appearances`` rows equal in kickoff, loaded_at and
+player_id.  Dropping copies by those keys gives the same rows as comparing
+every column, but Spark then shuffles only the keys and the columns a
+report goes on to use, because unused columns are pruned through the
+de-duplication.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Columns that identify a copy in each delivered table.
+MATCH_COPY_KEY = ["competition", "kickoff", "loaded_at", "team"]
+APPEARANCE_COPY_KEY = ["kickoff", "loaded_at", "player_id"]
+UPDATE_COPY_KEY = ["changed_at", "kickoff", "player_id"]
+
 
 def exact_distinct(df: DataFrame) -> DataFrame:
     """One row per distinct row, comparing every column with null equal to null.
@@ -17,14 +31,28 @@ def exact_distinct(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def drop_copies(df: DataFrame, copy_key: Sequence[str]) -> DataFrame:
+    """One row per value of ``copy_key``, for tables whose rows with equal keys are copies."""
+    return df.dropDuplicates(list(copy_key))
+
+
+def drop_match_copies(matches: DataFrame) -> DataFrame:
+    """``match_sides`` without exact copies, recognised by the promised copy key."""
+    return drop_copies(matches, MATCH_COPY_KEY)
+
+
+def drop_appearance_copies(players: DataFrame) -> DataFrame:
+    """``appearances`` without exact copies, recognised by the promised copy key."""
+    return drop_copies(players, APPEARANCE_COPY_KEY)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """Keep, per key, the row with the greatest ``order_by`` value.
 
-    Written as ``max_by`` over a struct of the row, which Spark aggregates
-    partially on the map side; no per-key sort or window is needed.  Rows
-    sharing the key and the order value must be identical copies for the
-    result to be deterministic.
+    A ``row_number() = 1`` filter: Spark inserts a partial group limit
+    before the shuffle, so each task forwards one row per key, and columns
+    the caller never uses are pruned from the scan.  Rows sharing the key
+    and the order value must be copies for the result to be deterministic.
     """
-    others = [c for c in df.columns]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order_by)).alias("_row"))
-    return latest.select("_row.*").select(*df.columns)
+    newest = Window.partitionBy(*keys).orderBy(F.desc(order_by))
+    return df.withColumn("_newest", F.row_number().over(newest)).where(F.col("_newest") == 1).drop("_newest")

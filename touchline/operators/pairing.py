@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.dedupe import drop_match_copies
+
 # Columns of a team-match row, in table order.
 MATCH_COLUMNS = [
     "team", "side", "kickoff", "referee", "goals_for", "goals_against", "xg_for", "xg_against",
@@ -53,7 +55,7 @@ def distinct_match_pairs(matches: DataFrame) -> DataFrame:
     competition, kickoff and a non-null referee; several candidates give every
     combination.  Columns are prefixed ``h_`` and ``a_`` except the three keys.
     """
-    distinct = matches.distinct()
+    distinct = drop_match_copies(matches)
     keys = ["competition", "kickoff", "referee"]
     home = distinct.where((F.col("side") == "h") & F.col("referee").isNotNull())
     away = distinct.where((F.col("side") == "a") & F.col("referee").isNotNull())

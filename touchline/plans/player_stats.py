@@ -149,7 +149,8 @@ FROM w
 def top_creators_per_team(players: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` most creative players of each team in each season.
 
-    Creativity is summed per player first; the ``row_number() <= n`` filter
+    Creativity is summed per player first, as a decimal so that equal totals
+    stay equal whatever order the values are added in; the ``row_number() <= n`` filter
     lets Spark keep only the first ``n`` per team in each task before the
     shuffle, so a team present in every competition does not gather all its
     players in one place.
@@ -157,14 +158,15 @@ def top_creators_per_team(players: DataFrame, n: int = 3) -> DataFrame:
     totals = (
         latest_appearances(players)
         .groupBy("season", "team", "player_id")
-        .agg(F.coalesce(F.sum("creativity"), F.lit(0.0)).alias("total"))
+        .agg(F.coalesce(F.sum(F.col("creativity").cast("decimal(38,10)")).cast("double"), F.lit(0.0)).alias("total"))
     )
     top = top_n_per_group(totals, ["season", "team"], [F.desc("total"), F.asc("player_id")], n)
     return top.select("season", "team", F.col("rank").cast("int").alias("rank"), "player_id", "total")
 
 
 TOP_CREATORS_PER_TEAM_SQL = "WITH " + LATEST_SQL + """,
-t AS (SELECT season, team, player_id, coalesce(sum(creativity), 0.0) AS total FROM l
+t AS (SELECT season, team, player_id,
+             coalesce(CAST(sum(CAST(creativity AS DECIMAL(38,10))) AS DOUBLE), 0.0) AS total FROM l
       GROUP BY season, team, player_id)
 SELECT season, team, rank, player_id, total FROM (
   SELECT season, team, player_id, total,

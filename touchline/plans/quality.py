@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators import distinct_match_pairs, exact_distinct, latest_per_key
+from touchline.operators import distinct_match_pairs, drop_appearance_copies, drop_match_copies, latest_per_key
 from touchline.plans.matches import VENUE_COLUMNS
 
 
@@ -112,7 +112,7 @@ def unpaired_match_sides(matches: DataFrame) -> DataFrame:
     with a null referee is always unpaired.  Written as an anti join against
     the distinct keys of each side.
     """
-    distinct = exact_distinct(matches)
+    distinct = drop_match_copies(matches)
     keys = distinct.where(F.col("side").isin("h", "a")).select(
         "competition", "kickoff", "referee",
         F.when(F.col("side") == "h", "a").otherwise("h").alias("side"),
@@ -132,7 +132,7 @@ WHERE NOT EXISTS (
 def orphan_appearances(players: DataFrame, matches: DataFrame) -> DataFrame:
     """Distinct player rows that match no team-match row by competition, team and kickoff."""
     keys = matches.select("competition", "team", "kickoff").distinct()
-    distinct = exact_distinct(players)
+    distinct = drop_appearance_copies(players)
     return distinct.join(keys, ["competition", "team", "kickoff"], "left_anti").select(
         "player_id", "kickoff", "loaded_at", "team", "opponent", "competition"
     )
@@ -196,7 +196,7 @@ def card_reconciliation(matches: DataFrame, players: DataFrame) -> DataFrame:
 
     Null and a value differ; null and null agree.
     """
-    rows = exact_distinct(matches)
+    rows = drop_match_copies(matches)
     joined = rows.join(_players_per_row(players), ["competition", "team", "kickoff"], "left")
     team_yellows = (
         F.when(F.col("side") == "h", F.col("home_yellows")).when(F.col("side") == "a", F.col("away_yellows"))
@@ -228,7 +228,7 @@ WHERE team_yellows IS DISTINCT FROM player_yellows
 
 def goal_reconciliation(matches: DataFrame, players: DataFrame) -> DataFrame:
     """Team rows without player rows, or whose players are credited with more goals than the team scored."""
-    rows = exact_distinct(matches)
+    rows = drop_match_copies(matches)
     joined = rows.join(_players_per_row(players), ["competition", "team", "kickoff"], "left")
     flagged = F.col("player_goals").isNull() | (
         F.col("goals_for").isNotNull() & (F.col("goals_for") < F.col("player_goals"))
@@ -248,7 +248,7 @@ WHERE agg.player_goals IS NULL OR (d.goals_for IS NOT NULL AND d.goals_for < agg
 
 def arrival_lateness(matches: DataFrame) -> DataFrame:
     """Per competition and season: rows, rows that arrived over 3 days late, and the longest delay in hours."""
-    rows = exact_distinct(matches)
+    rows = drop_match_copies(matches)
     delay = F.unix_micros("loaded_at") - F.unix_micros("kickoff")
     return rows.groupBy("competition", "season").agg(
         F.count(F.lit(1)).alias("rows"),

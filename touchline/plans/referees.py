@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import row_cards
-from touchline.operators import keep_group_maximum, keep_maximum
+from touchline.operators import drop_match_copies, keep_group_maximum, keep_maximum
 
 # Cards of one row as SQL; null when any of the four counts is null.
 ROW_CARDS_SQL = "(CAST(home_reds AS BIGINT) + home_yellows + away_yellows + away_reds)"
@@ -110,7 +110,7 @@ FROM match_sides WHERE referee IS NOT NULL GROUP BY competition, season, referee
 
 
 def _home_rows_once(matches: DataFrame) -> DataFrame:
-    return matches.distinct().where((F.col("side") == "h") & F.col("referee").isNotNull())
+    return drop_match_copies(matches).where((F.col("side") == "h") & F.col("referee").isNotNull())
 
 
 def referee_home_bias(matches: DataFrame) -> DataFrame:

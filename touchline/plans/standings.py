@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators import distinct_match_pairs, exact_distinct
+from touchline.operators import distinct_match_pairs, drop_match_copies
 
 
 def standings(results: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def standings(results: DataFrame) -> DataFrame:
 
 def league_table(matches: DataFrame) -> DataFrame:
     """Standings per competition and season from the distinct team-match rows with a score."""
-    rows = exact_distinct(matches).where(F.col("goals_for").isNotNull() & F.col("goals_against").isNotNull())
+    rows = drop_match_copies(matches).where(F.col("goals_for").isNotNull() & F.col("goals_against").isNotNull())
     return standings(rows)
 
 
@@ -70,7 +70,7 @@ FROM t
 
 def home_away_split(matches: DataFrame) -> DataFrame:
     """Per team, season and side: matches, goals and expected goals."""
-    return exact_distinct(matches).groupBy("competition", "season", "team", "side").agg(
+    return drop_match_copies(matches).groupBy("competition", "season", "team", "side").agg(
         F.count(F.lit(1)).alias("matches"),
         F.sum("goals_for").cast("long").alias("goals_for"),
         F.sum("goals_against").cast("long").alias("goals_against"),
@@ -90,7 +90,7 @@ def xg_performance(matches: DataFrame) -> DataFrame:
     """How far a team's goals over a season lie above or below its expected goals, for and against."""
     complete = F.col("goals_for").isNotNull() & F.col("goals_against").isNotNull()
     complete = complete & F.col("xg_for").isNotNull() & F.col("xg_against").isNotNull()
-    sums = exact_distinct(matches).where(complete).groupBy("competition", "season", "team").agg(
+    sums = drop_match_copies(matches).where(complete).groupBy("competition", "season", "team").agg(
         F.count(F.lit(1)).alias("matches"),
         F.sum("goals_for").cast("long").alias("goals_for"),
         F.sum("xg_for").alias("xg_for"),
@@ -158,7 +158,7 @@ def clean_sheets(matches: DataFrame) -> DataFrame:
     """Per team and season: matches, matches without conceding, and those at home."""
     clean = F.col("goals_against") == 0
     return (
-        exact_distinct(matches)
+        drop_match_copies(matches)
         .where(F.col("goals_against").isNotNull())
         .groupBy("competition", "season", "team")
         .agg(
@@ -183,7 +183,7 @@ def team_form_last5(matches: DataFrame) -> DataFrame:
     The frame is five rows wide, so each window row touches a bounded slice
     of its partition.
     """
-    rows = exact_distinct(matches).where(F.col("goals_for").isNotNull() & F.col("goals_against").isNotNull())
+    rows = drop_match_copies(matches).where(F.col("goals_for").isNotNull() & F.col("goals_against").isNotNull())
     result = (
         F.when(F.col("goals_for") > F.col("goals_against"), "W")
         .when(F.col("goals_for") == F.col("goals_against"), "D")
