@@ -1,8 +1,9 @@
 """The report batch: run every report over one match table and one player table and save each.
 
 Each report is written as CSV with a header to its own sub-folder, named
-after the report.  The inputs are persisted for the run, so the source
-tables are read once rather than once per report.  A resumed run keeps every
+after the report.  The columns the reports read are persisted for the run
+(memory, spilling to disk), so the source tables are read once rather than
+once per report; a lost executor's blocks are recomputed from the source.  A resumed run keeps every
 folder Spark committed (it holds ``_SUCCESS``) and rewrites partial or
 missing ones, so after any number of stops the folder holds what one
 uninterrupted run writes.
@@ -35,6 +36,17 @@ REPORTS = (
     "referee_workload",
 )
 
+# Columns the twelve reports read; only these are persisted for a run.
+BATCH_MATCH_COLUMNS = [
+    "team", "side", "kickoff", "referee", "goals_for", "goals_against", "xg_against", "home_shots",
+    "home_shots_on_target", "home_fouls", "away_fouls", "home_corners", "home_yellows", "away_yellows",
+    "home_reds", "away_reds",
+]
+BATCH_PLAYER_COLUMNS = [
+    "player_id", "player", "team", "opponent", "gameweek", "kickoff", "minutes", "goals", "assists",
+    "creativity", "yellows", "reds",
+]
+
 # Folder names of the three charted reports.
 RATIO_TABLE = "ratio_table"
 PERFORMANCE_TABLE = "performance_table"
@@ -101,8 +113,8 @@ def run_report_batch(
         existing = [name for name, path in targets.items() if report_started(spark, path)]
         if existing:
             raise FileExistsError(f"report folders already exist: {', '.join(existing)}")
-    matches = matches.persist(StorageLevel.MEMORY_AND_DISK)
-    players = players.persist(StorageLevel.MEMORY_AND_DISK)
+    matches = matches.select(*BATCH_MATCH_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    players = players.select(*BATCH_PLAYER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         reports = batch_reports(matches, players, params)
         counts = []
