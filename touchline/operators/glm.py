@@ -18,6 +18,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.workspace import ensure_checkpoint_dir
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -51,6 +53,7 @@ def fit_glm(
     Iterates Newton steps until the largest coefficient change falls below
     ``tol`` (relative to the coefficient size).
     """
+    ensure_checkpoint_dir(rows.sparkSession)
     data = rows.select(*[F.col(c).cast("double").alias(c) for c in (*features, label)]).checkpoint()
     xs = [F.lit(1.0)] + [F.col(c) for c in features]
     y = F.col(label)

@@ -9,22 +9,39 @@ is shared storage every executor can reach, set by
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory; an error if none is set."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint directory, registering it with the context if needed.
+
+    Taken from the context, else from the ``spark.checkpoint.dir`` setting.
+    Only a session running in local mode, where the machine's own disk is
+    the shared storage, gets a fresh temporary folder when neither is set;
+    on a cluster a missing setting is an error.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and sc.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="touchline-checkpoints-")
+    if not configured:
         raise RuntimeError(
             "no checkpoint directory: set spark.checkpoint.dir or call "
             "SparkContext.setCheckpointDir with a folder on shared storage"
         )
-    return root.rstrip("/")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint directory (see :func:`ensure_checkpoint_dir`)."""
+    return ensure_checkpoint_dir(spark)
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
