@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 
@@ -146,3 +148,39 @@ def test_red_card_model_beats_the_base_rate_on_held_out_seasons(spark):
     model_loss = -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
     base_loss = -np.mean(y * np.log(base) + (1 - y) * np.log(1 - base))
     assert model_loss <= base_loss + 1e-3
+
+
+def _pmf(rate, k):
+    return math.exp(-rate) * rate**k / math.factorial(k)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_expected_points_equal_poisson_sums(spark, scale):
+    tables = data_dir(scale)
+    _, games = duckdb_rows(
+        tables,
+        """
+        WITH d AS (SELECT DISTINCT * FROM match_sides)
+        SELECT h.competition, h.season, h.team, a.team, h.goals_for, a.goals_for, h.xg_for, a.xg_for
+        FROM d h JOIN d a ON h.competition = a.competition AND h.kickoff = a.kickoff AND h.referee = a.referee
+        WHERE h.side = 'h' AND a.side = 'a' AND h.goals_for IS NOT NULL AND a.goals_for IS NOT NULL
+          AND h.xg_for IS NOT NULL AND a.xg_for IS NOT NULL
+        """,
+    )
+    want = {}
+    for comp, season, home, away, hg, ag, hx, ax in games:
+        grid = [[_pmf(hx, i) * _pmf(ax, j) for j in range(40)] for i in range(40)]
+        win = sum(grid[i][j] for i in range(40) for j in range(i))
+        loss = sum(grid[i][j] for i in range(40) for j in range(i + 1, 40))
+        draw = sum(grid[i][i] for i in range(40))
+        for team, pts, xp in (
+            (home, 3 if hg > ag else 1 if hg == ag else 0, 3 * win + draw),
+            (away, 3 if ag > hg else 1 if hg == ag else 0, 3 * loss + draw),
+        ):
+            m, p, x = want.get((comp, season, team), (0, 0, 0.0))
+            want[(comp, season, team)] = (m + 1, p + pts, x + xp)
+    got = {(r["competition"], r["season"], r["team"]): r for r in jobs.expected_points_table(spark, tables).collect()}
+    assert set(got) == set(want)
+    for key, (m, p, x) in want.items():
+        assert got[key]["matches"] == m and got[key]["points"] == p
+        assert got[key]["expected_points"] == pytest.approx(x, abs=1e-6 * m)

@@ -457,3 +457,14 @@ def player_role_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def red_card_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.red_card_risk(_players(spark, tables_dir), _matches(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- further team and referee reports
+
+
+def expected_points_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return standings.expected_points_table(_matches(spark, tables_dir))
+
+
+def referee_strictness_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return referees.referee_strictness_trend(_matches(spark, tables_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import row_cards
@@ -163,3 +163,37 @@ SELECT referee, count(*) AS matches, count({ROW_CARDS_SQL}) AS carded_matches,
 FROM (SELECT DISTINCT * FROM match_sides) WHERE side = 'h' AND referee IS NOT NULL
 GROUP BY referee
 """
+
+
+def referee_strictness_trend(matches: DataFrame) -> DataFrame:
+    """Per referee and season: matches, cards per match, and the change since the referee's previous season.
+
+    Each match counts once (copies removed, home rows with a referee) and
+    only matches whose four card counts are all known count towards the
+    rate.  The previous season is the referee's latest earlier season
+    present; seasons are ordered as written (``2019/20`` before
+    ``2020/21``).  The window sees one row per referee-season.
+    """
+    rows = _home_rows_once(matches).withColumn("_cards", row_cards())
+    seasons = rows.groupBy("referee", "season").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count("_cards").alias("carded_matches"),
+        F.sum("_cards").alias("cards"),
+    ).withColumn("cards_per_match", F.try_divide(F.col("cards").cast("double"), F.col("carded_matches")))
+    previous = F.lag("cards_per_match").over(Window.partitionBy("referee").orderBy("season"))
+    return seasons.withColumn("change", F.col("cards_per_match") - previous).select(
+        "referee", "season", "matches", "carded_matches", "cards", "cards_per_match", "change"
+    )
+
+
+REFEREE_STRICTNESS_TREND_SQL = f"""
+WITH s AS (
+  SELECT referee, season, count(*) AS matches, count({ROW_CARDS_SQL}) AS carded_matches,
+         CAST(sum({ROW_CARDS_SQL}) AS BIGINT) AS cards,
+         sum({ROW_CARDS_SQL}) / nullif(count({ROW_CARDS_SQL}), 0) AS cards_per_match
+  FROM (SELECT DISTINCT * FROM match_sides) WHERE side = 'h' AND referee IS NOT NULL
+  GROUP BY referee, season)
+SELECT referee, season, matches, carded_matches, cards, cards_per_match,
+       cards_per_match - lag(cards_per_match) OVER (PARTITION BY referee ORDER BY season) AS change
+FROM s
+"""

@@ -211,3 +211,88 @@ SELECT competition, season, team, kickoff, loaded_at, result,
 FROM r
 WINDOW w AS (PARTITION BY competition, team ORDER BY kickoff, loaded_at ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
 """
+
+
+# Goal counts in the Poisson sums of expected points; for an xG of 10 the
+# probability of more goals is below 1e-13.
+POISSON_TERMS = 50
+
+
+def _poisson_pmf(rate: F.Column) -> F.Column:
+    """Probabilities of 0 .. POISSON_TERMS - 1 goals for a Poisson mean ``rate``.
+
+    Built by the recurrence p(k) = p(k - 1) * rate / k from p(0) = e^-rate.
+    """
+    return F.aggregate(
+        F.sequence(F.lit(1), F.lit(POISSON_TERMS - 1)),
+        F.array(F.exp(-rate)),
+        lambda acc, k: F.concat(acc, F.array(F.element_at(acc, -1) * rate / k)),
+    )
+
+
+def _sum(values: F.Column) -> F.Column:
+    return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
+
+
+def _beats(winner: F.Column, loser: F.Column) -> F.Column:
+    """P(winner's goals > loser's goals) for independent goal distributions given as arrays."""
+    return _sum(
+        F.transform(winner, lambda p, i: p * _sum(F.slice(loser, F.lit(1), i)))
+    )
+
+
+def expected_points_table(matches: DataFrame) -> DataFrame:
+    """Per team and season: points won beside the points its chances were worth.
+
+    Matches are distinct home and away rows of equal competition, kickoff
+    and non-null referee with both scores and both xG values.  Each side's
+    goals are taken as independent Poisson counts with mean its own xG, so
+    a match is worth 3 P(win) + P(draw) in expected points.  The sums over
+    goal counts are array expressions evaluated per match, so no row is
+    multiplied.
+    """
+    pairs = distinct_match_pairs(matches).where(
+        F.col("h_goals_for").isNotNull() & F.col("a_goals_for").isNotNull()
+        & F.col("h_xg_for").isNotNull() & F.col("a_xg_for").isNotNull()
+    )
+    probs = pairs.select(
+        "competition", F.col("h_season").alias("season"),
+        F.col("h_team").alias("home_team"), F.col("a_team").alias("away_team"),
+        F.col("h_goals_for").alias("hg"), F.col("a_goals_for").alias("ag"),
+        _poisson_pmf(F.col("h_xg_for")).alias("ph"), _poisson_pmf(F.col("a_xg_for")).alias("pa"),
+    ).select(
+        "competition", "season", "home_team", "away_team", "hg", "ag",
+        _beats(F.col("ph"), F.col("pa")).alias("p_home"),
+        _beats(F.col("pa"), F.col("ph")).alias("p_away"),
+        _sum(F.zip_with("ph", "pa", lambda x, y: x * y)).alias("p_draw"),
+    )
+
+    def points(goals: F.Column, conceded: F.Column) -> F.Column:
+        return F.when(goals > conceded, 3).when(goals == conceded, 1).otherwise(0)
+
+    sides = probs.select(
+        "competition", "season",
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("home_team").alias("team"),
+                    points(F.col("hg"), F.col("ag")).alias("points"),
+                    (3 * F.col("p_home") + F.col("p_draw")).alias("expected_points"),
+                ),
+                F.struct(
+                    F.col("away_team").alias("team"),
+                    points(F.col("ag"), F.col("hg")).alias("points"),
+                    (3 * F.col("p_away") + F.col("p_draw")).alias("expected_points"),
+                ),
+            )
+        ).alias("s"),
+    )
+    return (
+        sides.groupBy("competition", "season", "s.team")
+        .agg(
+            F.count(F.lit(1)).alias("matches"),
+            F.sum("s.points").cast("long").alias("points"),
+            F.sum("s.expected_points").alias("expected_points"),
+        )
+        .withColumn("points_above_expected", F.col("points") - F.col("expected_points"))
+    )
