@@ -3,7 +3,7 @@
 ``match_sides`` has one row per team per match and no match id.  Two ways of
 finding a match's rows are used:
 
-* :func:`pair_matches` keeps the historical rule of the original reports: a
+* :func:`pair_matches` is the rule the twelve core reports are defined by: a
   home row and an away row with equal kickoff and equal referee.  Competition
   is not compared and every combination of candidates is a pair.
 * :func:`distinct_match_pairs` is the stricter rule used by standings and
