@@ -6,6 +6,8 @@ some rows twice.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -216,30 +218,44 @@ WINDOW w AS (PARTITION BY competition, team ORDER BY kickoff, loaded_at ROWS BET
 # Goal counts in the Poisson sums of expected points; for an xG of 10 the
 # probability of more goals is below 1e-13.
 POISSON_TERMS = 50
+# ln(k!) for k = 0 .. POISSON_TERMS - 1.
+LOG_FACTORIALS = [math.lgamma(k + 1) for k in range(POISSON_TERMS)]
 
 
 def _poisson_pmf(rate: F.Column) -> F.Column:
-    """Probabilities of 0 .. POISSON_TERMS - 1 goals for a Poisson mean ``rate``.
-
-    Built by the recurrence p(k) = p(k - 1) * rate / k from p(0) = e^-rate.
-    """
-    return F.aggregate(
-        F.sequence(F.lit(1), F.lit(POISSON_TERMS - 1)),
-        F.array(F.exp(-rate)),
-        lambda acc, k: F.concat(acc, F.array(F.element_at(acc, -1) * rate / k)),
+    """Probabilities of 0 .. POISSON_TERMS - 1 goals for a Poisson mean ``rate`` (0 if not positive)."""
+    log_factorials = F.array(*[F.lit(v) for v in LOG_FACTORIALS])
+    return F.transform(
+        log_factorials,
+        lambda log_factorial, k: F.when(rate > 0, F.exp(k * F.log(rate) - rate - log_factorial)).otherwise(
+            F.when(k == 0, F.lit(1.0)).otherwise(F.lit(0.0))
+        ),
     )
 
 
-def _sum(values: F.Column) -> F.Column:
-    return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
+def _outcome_probabilities(home: F.Column, away: F.Column) -> F.Column:
+    """P(home win), P(away win) and P(draw) for independent goal distributions given as arrays.
 
-
-def _beats(winner: F.Column, loser: F.Column) -> F.Column:
-    """P(winner's goals > loser's goals) for independent goal distributions given as arrays."""
-    return _sum(
-        F.transform(winner, lambda p, i: p * _sum(F.slice(loser, F.lit(1), i)))
+    One pass over goal counts: each side's running CDF multiplies the other
+    side's probability of scoring exactly that many.
+    """
+    zero = F.lit(0.0)
+    start = F.struct(
+        zero.alias("cdf_h"), zero.alias("cdf_a"), zero.alias("home"), zero.alias("away"), zero.alias("draw")
     )
 
+    def step(acc: F.Column, x: F.Column) -> F.Column:
+        return F.struct(
+            (acc["cdf_h"] + x["h"]).alias("cdf_h"),
+            (acc["cdf_a"] + x["a"]).alias("cdf_a"),
+            (acc["home"] + x["h"] * acc["cdf_a"]).alias("home"),
+            (acc["away"] + x["a"] * acc["cdf_h"]).alias("away"),
+            (acc["draw"] + x["h"] * x["a"]).alias("draw"),
+        )
+
+    pairs = F.arrays_zip(home.alias("h"), away.alias("a"))
+    return F.aggregate(pairs, start, step)
+
 
 def expected_points_table(matches: DataFrame) -> DataFrame:
     """Per team and season: points won beside the points its chances were worth.
@@ -248,8 +264,8 @@ def expected_points_table(matches: DataFrame) -> DataFrame:
     and non-null referee with both scores and both xG values.  Each side's
     goals are taken as independent Poisson counts with mean its own xG, so
     a match is worth 3 P(win) + P(draw) in expected points.  The sums over
-    goal counts are array expressions evaluated per match, so no row is
-    multiplied.
+    goal counts are array expressions evaluated per match in one pass, so
+    no row is multiplied.
     """
     pairs = distinct_match_pairs(matches).where(
         F.col("h_goals_for").isNotNull() & F.col("a_goals_for").isNotNull()
@@ -259,12 +275,13 @@ def expected_points_table(matches: DataFrame) -> DataFrame:
         "competition", F.col("h_season").alias("season"),
         F.col("h_team").alias("home_team"), F.col("a_team").alias("away_team"),
         F.col("h_goals_for").alias("hg"), F.col("a_goals_for").alias("ag"),
-        _poisson_pmf(F.col("h_xg_for")).alias("ph"), _poisson_pmf(F.col("a_xg_for")).alias("pa"),
+        _poisson_pmf(F.col("h_xg_for")).alias("h"), _poisson_pmf(F.col("a_xg_for")).alias("a"),
+    ).select(
+        "competition", "season", "home_team", "away_team", "hg", "ag",
+        _outcome_probabilities(F.col("h"), F.col("a")).alias("o"),
     ).select(
         "competition", "season", "home_team", "away_team", "hg", "ag",
-        _beats(F.col("ph"), F.col("pa")).alias("p_home"),
-        _beats(F.col("pa"), F.col("ph")).alias("p_away"),
-        _sum(F.zip_with("ph", "pa", lambda x, y: x * y)).alias("p_draw"),
+        F.col("o.home").alias("p_home"), F.col("o.away").alias("p_away"), F.col("o.draw").alias("p_draw"),
     )
 
     def points(goals: F.Column, conceded: F.Column) -> F.Column:
