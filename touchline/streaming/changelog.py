@@ -1,4 +1,15 @@
-"""Publishing streaming aggregates as a per-batch changelog and reading the current state."""
+"""Publishing streaming aggregates as a per-batch changelog and reading the current state.
+
+Layout under a report's output folder:
+
+* ``changes/batch=<id>``: the keys batch ``id`` changed, with their new values;
+* ``snapshots/upto=<id>``: every key's newest value as of batch ``id``,
+  written by :func:`compact`.
+
+Readers take the newest committed snapshot and only the change folders
+after it, found by listing the ``changes`` folder itself, so reading cost
+follows the snapshot size and the batches since, not the stream's age.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +18,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.workspace import list_names
+
+COMMIT_MARKER = "_SUCCESS"
+
 
 def batch_path(out_dir: str, batch_id: int) -> str:
-    return f"{out_dir.rstrip('/')}/batch={batch_id}"
+    return f"{out_dir.rstrip('/')}/changes/batch={batch_id}"
 
 
 def publish_changes(out_dir: str) -> Callable[[DataFrame, int], None]:
@@ -25,6 +40,40 @@ def publish_changes(out_dir: str) -> Callable[[DataFrame, int], None]:
     return publish
 
 
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers of the committed ``<prefix>=<n>`` sub-folders of ``folder``."""
+    numbers = []
+    for name in list_names(spark, folder):
+        if name.startswith(prefix + "=") and COMMIT_MARKER in list_names(spark, f"{folder}/{name}"):
+            numbers.append(int(name.split("=", 1)[1]))
+    return sorted(numbers)
+
+
+def _latest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in rows.columns if c != "batch"]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_row"))
+    return latest.select("_row.*")
+
+
+def _state_rows(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    root = out_dir.rstrip("/")
+    snapshots = _numbered(spark, f"{root}/snapshots", "upto")
+    upto = snapshots[-1] if snapshots else -1
+    batches = [b for b in _numbered(spark, f"{root}/changes", "batch") if b > upto]
+    parts = []
+    if snapshots:
+        parts.append(spark.read.parquet(f"{root}/snapshots/upto={upto}").withColumn("batch", F.lit(upto)))
+    if batches:
+        paths = [batch_path(root, b) for b in batches]
+        parts.append(spark.read.option("basePath", f"{root}/changes").parquet(*paths))
+    if not parts:
+        return None
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part.select(*rows.columns))
+    return rows
+
+
 def current_state(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> DataFrame:
     """The newest published row of every key.
 
@@ -32,7 +81,26 @@ def current_state(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> Dat
     produced them.  Computed as a ``max_by`` over the batch number, which
     aggregates partially on the map side.
     """
-    changes = spark.read.parquet(out_dir)
-    values = [c for c in changes.columns if c != "batch"]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_row"))
-    return latest.select("_row.*")
+    rows = _state_rows(spark, out_dir)
+    if rows is None:
+        raise FileNotFoundError(f"nothing published under {out_dir}")
+    return _latest_rows(rows, keys)
+
+
+def compact(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> int | None:
+    """Fold the published changes into a snapshot; returns the batch it covers.
+
+    The snapshot is written once per covered batch (an existing one is left
+    as it is); change folders are kept, and readers skip those it covers.
+    """
+    root = out_dir.rstrip("/")
+    batches = _numbered(spark, f"{root}/changes", "batch")
+    if not batches:
+        return None
+    upto = batches[-1]
+    if upto in _numbered(spark, f"{root}/snapshots", "upto"):
+        return upto
+    rows = _state_rows(spark, out_dir)
+    rows = rows.where(F.col("batch") <= upto)
+    _latest_rows(rows, keys).write.mode("overwrite").parquet(f"{root}/snapshots/upto={upto}")
+    return upto
