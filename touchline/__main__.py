@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files touchline.zip -m touchline shot_accuracy --tables /data/football --out /data/out/shot_accuracy
+    spark-submit --py-files touchline.zip touchline/__main__.py shot_accuracy --tables /data/football --out /data/out/shot_accuracy
 
 or, with the package on the Python path, ``python -m touchline ...``.  The
 job's result is written as Parquet to ``--out`` (an existing folder is an
