@@ -11,6 +11,7 @@ uninterrupted run writes.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -47,6 +48,10 @@ BATCH_PLAYER_COLUMNS = [
     "creativity", "yellows", "reds",
 ]
 
+# Report jobs submitted at once; each is small next to the inputs, so several
+# share the cluster better than one after another.
+CONCURRENT_REPORTS = 4
+
 # Folder names of the three charted reports.
 RATIO_TABLE = "ratio_table"
 PERFORMANCE_TABLE = "performance_table"
@@ -106,7 +111,8 @@ def run_report_batch(
 
     Without ``resume`` an existing report folder is an error, raised before
     anything is written.  With ``resume`` committed folders are kept and
-    counted, and partial or missing ones are (re)written.
+    counted, and partial or missing ones are (re)written.  Reports are
+    written by up to ``CONCURRENT_REPORTS`` Spark jobs at a time.
     """
     targets = {name: f"{out_dir.rstrip('/')}/{name}" for name in REPORTS}
     if not resume:
@@ -116,17 +122,20 @@ def run_report_batch(
     matches = matches.select(*BATCH_MATCH_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     players = players.select(*BATCH_PLAYER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Materialise both inputs once, so concurrent report jobs share the cache.
+        matches.count()
+        players.count()
         reports = batch_reports(matches, players, params)
-        counts = []
-        for name in REPORTS:
+
+        def save(name: str) -> int:
             path = targets[name]
-            if resume and report_complete(spark, path):
-                pass
-            elif resume and report_started(spark, path):
-                write_report(reports[name], path, mode="overwrite")
-            else:
-                write_report(reports[name], path)
-            counts.append((name, saved_row_count(spark, path)))
+            if not (resume and report_complete(spark, path)):
+                partial = resume and report_started(spark, path)
+                write_report(reports[name], path, mode="overwrite" if partial else "errorifexists")
+            return saved_row_count(spark, path)
+
+        with ThreadPoolExecutor(max_workers=CONCURRENT_REPORTS) as pool:
+            counts = list(zip(REPORTS, pool.map(save, REPORTS)))
     finally:
         matches.unpersist()
         players.unpersist()
