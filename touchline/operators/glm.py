@@ -23,12 +23,12 @@ from touchline.workspace import ensure_checkpoint_dir
 
 @dataclass(frozen=True)
 class Fit:
-    """Fitted coefficients (intercept first), row count and mean loss."""
+    """Fitted coefficients (intercept first; None without rows), row count and mean loss."""
 
-    coefficients: list[float]
+    coefficients: list[float | None]
     rows: int
-    mean_loss: float
-    deviance: float
+    mean_loss: float | None
+    deviance: float | None
     iterations: int
 
 
@@ -58,6 +58,9 @@ def fit_glm(
     xs = [F.lit(1.0)] + [F.col(c) for c in features]
     y = F.col(label)
     k = len(xs)
+    rows_seen = data.count()
+    if rows_seen == 0:
+        return Fit([None] * k, 0, None, None, 0)
     beta = np.zeros(k)
     if family == "poisson":
         mean = data.agg(F.avg(label)).first()[0] or 1.0
@@ -79,7 +82,9 @@ def fit_glm(
         for i in range(k):
             for j in range(i, k):
                 hess[i, j] = hess[j, i] = out[f"h{i}_{j}"]
-        step = np.linalg.solve(hess, grad)
+        # Least squares rather than a plain solve, so a singular Hessian
+        # (a feature without variation) still gives a step.
+        step = np.linalg.lstsq(hess, grad, rcond=None)[0]
         beta = beta + step
         if np.max(np.abs(step) / np.maximum(1.0, np.abs(beta))) < tol:
             break
