@@ -38,6 +38,7 @@ CASES = {
     "season_goal_rollup": (jobs.season_goal_rollup, player_stats.SEASON_GOAL_ROLLUP_SQL),
     "discipline_by_opponent": (jobs.discipline_by_opponent, player_stats.DISCIPLINE_BY_OPPONENT_SQL),
     "minutes_share": (jobs.minutes_share, player_stats.MINUTES_SHARE_SQL),
+    "player_availability": (jobs.player_availability, player_stats.PLAYER_AVAILABILITY_SQL),
 }
 
 

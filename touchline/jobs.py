@@ -468,3 +468,7 @@ def expected_points_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def referee_strictness_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return referees.referee_strictness_trend(_matches(spark, tables_dir))
+
+
+def player_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_stats.player_availability(_players(spark, tables_dir), _matches(spark, tables_dir))

@@ -259,3 +259,49 @@ SELECT competition, season, team, player_id, minutes,
        minutes / nullif(sum(minutes) OVER (PARTITION BY competition, season, team), 0) AS share
 FROM p
 """
+
+
+def player_availability(players: DataFrame, matches: DataFrame, start_minutes: int = 60) -> DataFrame:
+    """How often each player was listed, played and started for a team, against the team's matches.
+
+    Per (competition, season, team as written, player_id) over the latest
+    appearances: ``listed`` rows, ``played`` (minutes > 0) and ``started``
+    (minutes >= ``start_minutes``).  ``team_matches`` counts the team's
+    distinct kickoffs in ``match_sides`` for that competition-season; the
+    shares divide by it and are null when the team has no match rows there
+    (a misspelled team name, for instance).  Both sides are aggregated
+    before the join, so the join sees one row per player and one per team.
+    """
+    per_player = (
+        latest_appearances(players)
+        .groupBy("competition", "season", "team", "player_id")
+        .agg(
+            F.count(F.lit(1)).alias("listed"),
+            F.count_if(F.col("minutes") > 0).alias("played"),
+            F.count_if(F.col("minutes") >= start_minutes).alias("started"),
+        )
+    )
+    per_team = matches.groupBy("competition", "season", "team").agg(
+        F.count_distinct("kickoff").alias("team_matches")
+    )
+    joined = per_player.join(per_team, ["competition", "season", "team"], "left")
+    return joined.select(
+        "competition", "season", "team", "player_id", "team_matches", "listed", "played", "started",
+        _share("listed").alias("listed_share"), _share("started").alias("started_share"),
+    )
+
+
+def _share(count: str) -> F.Column:
+    return F.try_divide(F.col(count).cast("double"), F.col("team_matches"))
+
+
+PLAYER_AVAILABILITY_SQL = "WITH " + LATEST_SQL + """,
+p AS (SELECT competition, season, team, player_id, count(*) AS listed,
+             count(*) FILTER (WHERE minutes > 0) AS played, count(*) FILTER (WHERE minutes >= 60) AS started
+      FROM l GROUP BY competition, season, team, player_id),
+t AS (SELECT competition, season, team, count(DISTINCT kickoff) AS team_matches
+      FROM match_sides GROUP BY competition, season, team)
+SELECT p.competition, p.season, p.team, p.player_id, t.team_matches, p.listed, p.played, p.started,
+       p.listed / t.team_matches AS listed_share, p.started / t.team_matches AS started_share
+FROM p LEFT JOIN t ON p.competition = t.competition AND p.season = t.season AND p.team = t.team
+"""
