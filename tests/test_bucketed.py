@@ -1,0 +1,31 @@
+"""Bucketed copies let the pairing join run without a shuffle and give the same pairs."""
+
+from __future__ import annotations
+
+import uuid
+
+from tests.conftest import data_dir
+from tests.sqlcheck import normalise
+from touchline.plans import matches
+from touchline.sources import bucketed
+from touchline.tables import MATCH_SIDES, read_table
+
+
+def _plan(df) -> str:
+    return df.sparkSession.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def test_bucketed_pairing_needs_no_shuffle(spark):
+    source = read_table(spark, data_dir("sf0.01"), MATCH_SIDES)
+    table = f"match_sides_{uuid.uuid4().hex[:8]}"
+    bucketed.save_bucketed(source, table, bucketed.PAIRING_KEYS, 8)
+    broadcast_limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = matches.pair_matches_report(bucketed.bucketed_table(spark, table))
+        plan = _plan(pairs)
+        assert "SortMergeJoin" in plan
+        assert "Exchange" not in plan.split("\n\n")[0]
+        assert normalise(pairs.collect()) == normalise(matches.pair_matches_report(source).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)

@@ -1,0 +1,36 @@
+"""Storing tables bucketed by the keys the reports join on.
+
+Pairing the two rows of a match joins ``match_sides`` to itself on kickoff
+and referee.  A copy of the table saved in the catalog with
+``bucketBy(n, "kickoff", "referee")`` lets Spark plan that join without a
+shuffle on either side, because both sides already hold each key in the
+same bucket; the copy is written once and read by every pairing report.
+Likewise, appearances bucketed by player_id and kickoff serve the
+latest-row step without a shuffle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Join keys of the pairing reports and of the latest-appearance step.
+PAIRING_KEYS = ["kickoff", "referee"]
+APPEARANCE_KEYS = ["player_id", "kickoff"]
+
+
+def save_bucketed(df: DataFrame, table: str, keys: Sequence[str], buckets: int) -> None:
+    """Save ``df`` as catalog table ``table``, bucketed and sorted by ``keys``; an existing table is an error."""
+    (
+        df.write.mode("errorifexists")
+        .format("parquet")
+        .bucketBy(buckets, *keys)
+        .sortBy(*keys)
+        .saveAsTable(table)
+    )
+
+
+def bucketed_table(spark: SparkSession, table: str) -> DataFrame:
+    """Read a bucketed catalog table; joins and groupings on its bucket keys need no shuffle."""
+    return spark.table(table)
