@@ -472,3 +472,7 @@ def referee_strictness_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def player_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return player_stats.player_availability(_players(spark, tables_dir), _matches(spark, tables_dir))
+
+
+def home_advantage_by_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return standings.home_advantage_by_competition(_matches(spark, tables_dir))

@@ -313,3 +313,51 @@ def expected_points_table(matches: DataFrame) -> DataFrame:
         )
         .withColumn("points_above_expected", F.col("points") - F.col("expected_points"))
     )
+
+
+def home_advantage_by_competition(matches: DataFrame) -> DataFrame:
+    """Per competition and season: how often the home side won, drew or lost, and goals at each end.
+
+    Matches are distinct home and away rows of equal competition, kickoff
+    and non-null referee with both scores; goals are each row's own
+    ``goals_for``.  Rates are shares of those matches.
+    """
+    games = distinct_match_pairs(matches).where(
+        F.col("h_goals_for").isNotNull() & F.col("a_goals_for").isNotNull()
+    )
+    home, away = F.col("h_goals_for"), F.col("a_goals_for")
+    totals = games.groupBy("competition", F.col("h_season").alias("season")).agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(home > away).alias("home_wins"),
+        F.count_if(home == away).alias("draws"),
+        F.count_if(home < away).alias("away_wins"),
+        F.sum(home).cast("long").alias("home_goals"),
+        F.sum(away).cast("long").alias("away_goals"),
+    )
+    n = F.col("matches").cast("double")
+    return totals.select(
+        "competition", "season", "matches", "home_wins", "draws", "away_wins",
+        (F.col("home_wins") / n).alias("home_win_rate"),
+        (F.col("draws") / n).alias("draw_rate"),
+        (F.col("away_wins") / n).alias("away_win_rate"),
+        (F.col("home_goals") / n).alias("home_goals_per_match"),
+        (F.col("away_goals") / n).alias("away_goals_per_match"),
+    )
+
+
+HOME_ADVANTAGE_BY_COMPETITION_SQL = """
+WITH d AS (SELECT DISTINCT * FROM match_sides),
+g AS (
+  SELECT h.competition, h.season, h.goals_for AS hg, a.goals_for AS ag
+  FROM d h JOIN d a ON h.competition = a.competition AND h.kickoff = a.kickoff AND h.referee = a.referee
+  WHERE h.side = 'h' AND a.side = 'a' AND h.goals_for IS NOT NULL AND a.goals_for IS NOT NULL),
+t AS (
+  SELECT competition, season, count(*) AS matches, count(*) FILTER (WHERE hg > ag) AS home_wins,
+         count(*) FILTER (WHERE hg = ag) AS draws, count(*) FILTER (WHERE hg < ag) AS away_wins,
+         CAST(sum(hg) AS BIGINT) AS home_goals, CAST(sum(ag) AS BIGINT) AS away_goals
+  FROM g GROUP BY competition, season)
+SELECT competition, season, matches, home_wins, draws, away_wins,
+       home_wins / matches AS home_win_rate, draws / matches AS draw_rate, away_wins / matches AS away_win_rate,
+       home_goals / matches AS home_goals_per_match, away_goals / matches AS away_goals_per_match
+FROM t
+"""
