@@ -36,11 +36,19 @@ def available_jobs() -> dict[str, object]:
 def main(argv: list[str] | None = None) -> None:
     known = available_jobs()
     parser = argparse.ArgumentParser(prog="touchline", description="Run one football analytics job.")
-    parser.add_argument("job", choices=sorted(known), help="job to run")
-    parser.add_argument("--tables", required=True, help="folder holding the Parquet tables")
+    parser.add_argument("job", nargs="?", choices=sorted(known), help="job to run")
+    parser.add_argument("--list", action="store_true", help="list the jobs with what each computes")
+    parser.add_argument("--tables", help="folder holding the Parquet tables")
     parser.add_argument("--out", help="folder to write the result to as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
+    if args.list:
+        for name in sorted(known):
+            summary = (known[name].__doc__ or "").strip().splitlines()
+            print(f"{name:34} {summary[0] if summary else ''}")
+        return
+    if not args.job or not args.tables:
+        parser.error("a job and --tables are required")
 
     spark = SparkSession.builder.appName(f"touchline-{args.job}").getOrCreate()
     result = known[args.job](spark, args.tables)

@@ -60,116 +60,143 @@ def featured_player(spark: SparkSession, tables_dir: str, team: str = FEATURED_T
 
 
 def pair_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every home row beside the team of each away row with equal kickoff and referee."""
     return matches.pair_matches_report(_matches(spark, tables_dir))
 
 
 def team_fouls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team, the sums of ``home_fouls`` and ``away_fouls`` over all its rows."""
     return teams.team_fouls(_matches(spark, tables_dir))
 
 
 def shot_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team, home-side shots and shots on target in its home and away matches."""
     return teams.shot_accuracy(_matches(spark, tables_dir))
 
 
 def player_cards_against(spark: SparkSession, tables_dir: str, opponent: str = FEATURED_TEAM) -> DataFrame:
+    """Per (player_id, player), yellows and reds received against ``opponent``."""
     return players.player_cards_against(_players(spark, tables_dir), opponent)
 
 
 def player_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (player_id, player), yellows, reds and total cards over booked matches."""
     return players.player_cards(_players(spark, tables_dir))
 
 
 def team_squad(spark: SparkSession, tables_dir: str, team: str = FEATURED_TEAM) -> DataFrame:
+    """Goals and assists of every player name that played for ``team``."""
     return teams.team_squad(_matches(spark, tables_dir), _players(spark, tables_dir), team)
 
 
 def team_fixtures(spark: SparkSession, tables_dir: str, team: str = FEATURED_TEAM) -> DataFrame:
+    """One team's home and away matches with the score from the home row."""
     return matches.team_fixtures(_matches(spark, tables_dir), team)
 
 
 def away_below_xg(spark: SparkSession, tables_dir: str, team: str = FEATURED_TEAM) -> DataFrame:
+    """Matches where ``team``, playing away, scored fewer goals than its xG."""
     return matches.away_below_xg(_matches(spark, tables_dir), team)
 
 
 def scorer_form(
     spark: SparkSession, tables_dir: str, first: int = FIRST_GAMEWEEK, last: int = LAST_GAMEWEEK
 ) -> DataFrame:
+    """Goals and mean creativity of scorers between gameweeks ``first`` and ``last``."""
     return players.scorer_form(_players(spark, tables_dir), first, last)
 
 
 def player_home_matches(
     spark: SparkSession, tables_dir: str, team: str = FEATURED_TEAM, player: str | None = None
 ) -> DataFrame:
+    """Match figures beside one player's own, for that player's home matches with ``team``."""
     name = player if player is not None else featured_player(spark, tables_dir, team)
     return players.player_home_matches(_matches(spark, tables_dir), _players(spark, tables_dir), team, name)
 
 
 def top_home_red_referees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Referees who showed the most red cards to home sides, ties kept."""
     return referees.top_home_red_referees(_matches(spark, tables_dir))
 
 
 def referee_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per referee (null is a group), the sum of every row's cards."""
     return referees.referee_cards(_matches(spark, tables_dir))
 
 
 def referee_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per named referee, the number of team-match rows and the sum of row cards."""
     return referees.referee_workload(_matches(spark, tables_dir))
 
 
 def top_scorers_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goals and mean creativity of scorers between gameweeks ``first`` and ``last``."""
     form = players.scorer_form(_players(spark, tables_dir), FIRST_GAMEWEEK, LAST_GAMEWEEK)
     return charts.top_scorers_chart(form)
 
 
 def top_shot_accuracy_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team and both on-target ratios of the first ``n`` teams by home ratio."""
     return charts.top_shot_accuracy_chart(teams.shot_accuracy(_matches(spark, tables_dir)))
 
 
 def referee_card_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every referee's card total relabelled for plotting; nothing is cut."""
     return charts.referee_card_series(referees.referee_cards(_matches(spark, tables_dir)))
 
 
 def player_cards_against_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`player_cards_against` for every opponent at once."""
     return players.player_cards_against_all(_players(spark, tables_dir))
 
 
 def team_squads_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`team_squad` for every team that occurs in the match table."""
     return teams.team_squads_all(_matches(spark, tables_dir), _players(spark, tables_dir))
 
 
 def team_fixtures_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`team_fixtures` for every team, tagged with the team listed."""
     return matches.team_fixtures_all(_matches(spark, tables_dir))
 
 
 def away_below_xg_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`away_below_xg` for every away team at once."""
     return matches.away_below_xg_all(_matches(spark, tables_dir))
 
 
 def player_home_matches_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`player_home_matches` for every team and player at once, with the id."""
     return players.player_home_matches_all(_matches(spark, tables_dir), _players(spark, tables_dir))
 
 
 def scorer_form_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`scorer_form` computed separately for each season, keeping the id."""
     return players.scorer_form_by_season(_players(spark, tables_dir), FIRST_GAMEWEEK, LAST_GAMEWEEK)
 
 
 def top_home_red_referees_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`top_home_red_referees` within each competition and season."""
     return referees.top_home_red_referees_by_season(_matches(spark, tables_dir))
 
 
 def referee_workload_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`referee_workload` per competition and season."""
     return referees.referee_workload_by_season(_matches(spark, tables_dir))
 
 
 def referee_home_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per referee, yellow cards per match shown to home and to away sides."""
     return referees.referee_home_bias(_matches(spark, tables_dir))
 
 
 def referee_cards_per_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per referee, cards counted once per match, and cards per carded match."""
     return referees.referee_cards_per_match(_matches(spark, tables_dir))
 
 
 def match_report_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per match with both teams and every match figure."""
     return matches.match_report_wide(_matches(spark, tables_dir))
 
 
@@ -210,6 +237,7 @@ def player_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_parameters(spark: SparkSession, players_df: DataFrame, team: str) -> batch.BatchParameters:
+    """Arguments of the parameterised reports."""
     row = players.regular_player(players_df, team).first()
     return batch.BatchParameters(
         team=team, opponent=team, player=row["player"] if row else "",
@@ -316,42 +344,53 @@ def append_new_appearances(
 
 
 def ambiguous_match_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kickoff and referee combinations with several home or several away rows."""
     return quality.ambiguous_match_keys(_matches(spark, tables_dir))
 
 
 def match_side_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per match and shared figure on which its two rows disagree."""
     return quality.match_side_conflicts(_matches(spark, tables_dir))
 
 
 def unpaired_match_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct team-match rows with no row of the other side for the same match."""
     return quality.unpaired_match_sides(_matches(spark, tables_dir))
 
 
 def orphan_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct player rows that match no team-match row by competition, team and kickoff."""
     return quality.orphan_appearances(_players(spark, tables_dir), _matches(spark, tables_dir))
 
 
 def player_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Player ids delivered under more than one spelling, with each spelling's row count."""
     return quality.player_name_variants(_players(spark, tables_dir))
 
 
 def team_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team names written in several ways that differ only in case or surrounding space."""
     return quality.team_name_variants(_players(spark, tables_dir), _matches(spark, tables_dir))
 
 
 def card_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team rows whose yellow cards differ from the sum over their players' latest rows."""
     return quality.card_reconciliation(_matches(spark, tables_dir), _players(spark, tables_dir))
 
 
 def goal_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team rows without player rows, or whose players are credited with more goals than the team scored."""
     return quality.goal_reconciliation(_matches(spark, tables_dir), _players(spark, tables_dir))
 
 
 def arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per competition and season: rows, rows that arrived over 3 days late, and the longest delay in
+    hours."""
     return quality.arrival_lateness(_matches(spark, tables_dir))
 
 
 def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upload files that are exact copies of an earlier one, per upload table."""
     return quality.duplicate_uploads(
         read_table(spark, tables_dir, MATCH_UPLOADS), read_table(spark, tables_dir, PLAYER_UPLOADS)
     )
@@ -361,62 +400,77 @@ def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standings per competition and season from the distinct team-match rows with a score."""
     return standings.league_table(_matches(spark, tables_dir))
 
 
 def home_away_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team, season and side: matches, goals and expected goals."""
     return standings.home_away_split(_matches(spark, tables_dir))
 
 
 def xg_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far a team's goals over a season lie above or below its expected goals, for and against."""
     return standings.xg_performance(_matches(spark, tables_dir))
 
 
 def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record between every two teams that met, over all competitions and seasons."""
     return standings.head_to_head(_matches(spark, tables_dir))
 
 
 def clean_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team and season: matches, matches without conceding, and those at home."""
     return standings.clean_sheets(_matches(spark, tables_dir))
 
 
 def team_form_last5(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team-match result beside the team's form over its last five matches in the competition."""
     return standings.team_form_last5(_matches(spark, tables_dir))
 
 
 def player_season_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season and player: the season's latest name, appearances, minutes, goals, assists and cards."""
     return player_stats.player_season_totals(_players(spark, tables_dir))
 
 
 def goals_per_90(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goals per ninety minutes of every player with at least ``min_minutes`` minutes."""
     return player_stats.goals_per_90(_players(spark, tables_dir))
 
 
 def scoring_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's longest run of consecutive played matches with a goal."""
     return player_stats.scoring_streaks(_players(spark, tables_dir))
 
 
 def cumulative_goals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running goal totals per player through each season, gameweek by gameweek."""
     return player_stats.cumulative_goals(_players(spark, tables_dir))
 
 
 def top_creators_per_team(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``n`` most creative players of each team in each season."""
     return player_stats.top_creators_per_team(_players(spark, tables_dir))
 
 
 def player_team_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves of a player between teams from one match to the next within a competition-season."""
     return player_stats.player_team_moves(_players(spark, tables_dir))
 
 
 def season_goal_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goals and rows rolled up from team to competition-season, competition and grand total."""
     return player_stats.season_goal_rollup(_players(spark, tables_dir))
 
 
 def discipline_by_opponent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards each team's players received, split by opponent."""
     return player_stats.discipline_by_opponent(_players(spark, tables_dir))
 
 
 def minutes_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's share of the team's minutes in a competition-season."""
     return player_stats.minutes_share(_players(spark, tables_dir))
 
 
@@ -424,38 +478,47 @@ def minutes_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per competition and season: the exact row count and an estimate of distinct players."""
     return approx.approx_distinct_players(_players(spark, tables_dir))
 
 
 def approx_creativity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team: rows, and approximate median and 90th percentile of per-match creativity."""
     return approx.approx_creativity_quantiles(_players(spark, tables_dir))
 
 
 def approx_top_scorers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``n`` players with the most goals."""
     return approx.approx_top_scorers(_players(spark, tables_dir))
 
 
 def elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elo rating of every team per competition after its last match there."""
     return models.elo_ratings(_matches(spark, tables_dir))
 
 
 def team_strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares ratings from goal differences per competition-season, zero-sum per connected group."""
     return models.team_strength_ratings(_matches(spark, tables_dir))
 
 
 def outcome_from_xg_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logistic model of a home win on both sides' expected goals, by maximum likelihood."""
     return models.outcome_from_xg_model(_matches(spark, tables_dir))
 
 
 def goals_from_xg_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Poisson model of goals with log mean ``intercept + slope * ln(xG)``, and its deviance."""
     return models.goals_from_xg_calibration(_matches(spark, tables_dir))
 
 
 def player_role_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Playing roles: k-means over standardised per-ninety goals, assists, creativity and cards."""
     return models.player_role_clusters(_players(spark, tables_dir))
 
 
 def red_card_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's modelled chance of a red card in the next match."""
     return models.red_card_risk(_players(spark, tables_dir), _matches(spark, tables_dir))
 
 
@@ -463,16 +526,21 @@ def red_card_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def expected_points_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team and season: points won beside the points its chances were worth."""
     return standings.expected_points_table(_matches(spark, tables_dir))
 
 
 def referee_strictness_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per referee and season: matches, cards per match, and the change since the referee's previous
+    season."""
     return referees.referee_strictness_trend(_matches(spark, tables_dir))
 
 
 def player_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each player was listed, played and started for a team, against the team's matches."""
     return player_stats.player_availability(_players(spark, tables_dir), _matches(spark, tables_dir))
 
 
 def home_advantage_by_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per competition and season: how often the home side won, drew or lost, and goals at each end."""
     return standings.home_advantage_by_competition(_matches(spark, tables_dir))
