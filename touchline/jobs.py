@@ -488,7 +488,7 @@ def approx_creativity_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def approx_top_scorers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ``n`` players with the most goals."""
+    """The hundred players with the most goals, with exact totals."""
     return approx.approx_top_scorers(_players(spark, tables_dir))
 
 
