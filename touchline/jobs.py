@@ -136,7 +136,7 @@ def top_scorers_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_shot_accuracy_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Team and both on-target ratios of the first ``n`` teams by home ratio."""
+    """Team and both on-target ratios of the first twenty teams by home ratio."""
     return charts.top_shot_accuracy_chart(teams.shot_accuracy(_matches(spark, tables_dir)))
 
 
@@ -435,7 +435,7 @@ def player_season_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def goals_per_90(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Goals per ninety minutes of every player with at least ``min_minutes`` minutes."""
+    """Goals per ninety minutes of every player with at least 900 minutes."""
     return player_stats.goals_per_90(_players(spark, tables_dir))
 
 
@@ -450,7 +450,7 @@ def cumulative_goals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_creators_per_team(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ``n`` most creative players of each team in each season."""
+    """The three most creative players of each team in each season."""
     return player_stats.top_creators_per_team(_players(spark, tables_dir))
 
 
