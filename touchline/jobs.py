@@ -544,3 +544,8 @@ def player_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
 def home_advantage_by_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per competition and season: how often the home side won, drew or lost, and goals at each end."""
     return standings.home_advantage_by_competition(_matches(spark, tables_dir))
+
+
+def referee_team_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per referee, season and team: matches refereed and cards shown to that team."""
+    return referees.referee_team_exposure(_matches(spark, tables_dir))

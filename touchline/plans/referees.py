@@ -197,3 +197,40 @@ SELECT referee, season, matches, carded_matches, cards, cards_per_match,
        cards_per_match - lag(cards_per_match) OVER (PARTITION BY referee ORDER BY season) AS change
 FROM s
 """
+
+
+def referee_team_exposure(matches: DataFrame) -> DataFrame:
+    """Per referee, season and team: matches refereed and cards shown to that team.
+
+    Exact repeats count once and only rows with a referee count; each team
+    row is one match of that team.  A team's cards in a match are its own
+    side's yellows plus reds (home columns on an ``h`` row, away columns on
+    an ``a`` row); a match with either count null is left out of
+    ``cards`` and ``carded_matches``.  Shows which teams a referee handles
+    often, and how harshly.
+    """
+    rows = drop_match_copies(matches).where(F.col("referee").isNotNull() & F.col("side").isin("h", "a"))
+    home = F.col("side") == "h"
+    own_cards = F.when(home, F.col("home_yellows").cast("long") + F.col("home_reds")).otherwise(
+        F.col("away_yellows").cast("long") + F.col("away_reds")
+    )
+    totals = rows.withColumn("_cards", own_cards).groupBy("referee", "season", "team").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count("_cards").alias("carded_matches"),
+        F.sum("_cards").alias("cards"),
+    )
+    return totals.withColumn(
+        "cards_per_match", F.try_divide(F.col("cards").cast("double"), F.col("carded_matches"))
+    )
+
+
+REFEREE_TEAM_EXPOSURE_SQL = """
+WITH r AS (
+  SELECT referee, season, team,
+         CASE WHEN side = 'h' THEN CAST(home_yellows AS BIGINT) + home_reds
+              ELSE CAST(away_yellows AS BIGINT) + away_reds END AS c
+  FROM (SELECT DISTINCT * FROM match_sides) WHERE referee IS NOT NULL AND side IN ('h', 'a'))
+SELECT referee, season, team, count(*) AS matches, count(c) AS carded_matches, CAST(sum(c) AS BIGINT) AS cards,
+       sum(c) / nullif(count(c), 0) AS cards_per_match
+FROM r GROUP BY referee, season, team
+"""
