@@ -12,7 +12,7 @@ from touchline import jobs
 from touchline.plans import approx
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+@pytest.mark.parametrize("scale", ["odd", "sf0.01", "sf0.1"])
 def test_distinct_players_within_error(spark, scale):
     tables = data_dir(scale)
     got = {(r["competition"], r["season"]): (r["rows"], r["players"]) for r in jobs.approx_distinct_players(spark, tables).collect()}
@@ -31,7 +31,7 @@ def test_distinct_players_within_error(spark, scale):
     assert within_5 >= 0.95 * len(exact)
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+@pytest.mark.parametrize("scale", ["odd", "sf0.01", "sf0.1"])
 def test_creativity_quantiles_within_rank_error(spark, scale):
     tables = data_dir(scale)
     got = {r["team"]: r for r in jobs.approx_creativity_quantiles(spark, tables).collect()}

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
-# Accuracy of percentile_approx: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
+# Relative standard deviation of the HyperLogLog++ distinct counts: a 5%
+# error is 2.5 standard deviations and 10% is 5, with about 3 KB per group.
+DISTINCT_RSD = 0.02
+# Accuracy of percentile_approx: rank error at most n / accuracy, a tenth of
+# a 1% rank tolerance, with a sketch far smaller than at finer accuracy.
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_distinct_players(players: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
