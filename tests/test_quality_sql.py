@@ -39,6 +39,7 @@ CASES = {
     "discipline_by_opponent": (jobs.discipline_by_opponent, player_stats.DISCIPLINE_BY_OPPONENT_SQL),
     "minutes_share": (jobs.minutes_share, player_stats.MINUTES_SHARE_SQL),
     "player_availability": (jobs.player_availability, player_stats.PLAYER_AVAILABILITY_SQL),
+    "player_discipline_streaks": (jobs.player_discipline_streaks, player_stats.PLAYER_DISCIPLINE_STREAKS_SQL),
     "home_advantage_by_competition": (
         jobs.home_advantage_by_competition,
         standings.HOME_ADVANTAGE_BY_COMPETITION_SQL,

@@ -549,3 +549,8 @@ def home_advantage_by_competition(spark: SparkSession, tables_dir: str) -> DataF
 def referee_team_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per referee, season and team: matches refereed and cards shown to that team."""
     return referees.referee_team_exposure(_matches(spark, tables_dir))
+
+
+def player_discipline_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's runs of consecutive played matches with a card, and matches since the last card."""
+    return player_stats.player_discipline_streaks(_players(spark, tables_dir))

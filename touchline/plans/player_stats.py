@@ -305,3 +305,69 @@ SELECT p.competition, p.season, p.team, p.player_id, t.team_matches, p.listed, p
        p.listed / t.team_matches AS listed_share, p.started / t.team_matches AS started_share
 FROM p LEFT JOIN t ON p.competition = t.competition AND p.season = t.season AND p.team = t.team
 """
+
+
+def player_discipline_streaks(players: DataFrame) -> DataFrame:
+    """Each player's runs of consecutive played matches with a card, and matches since the last card.
+
+    On the latest appearances with minutes played, ordered by kickoff, a
+    match is carded when yellows + reds > 0 (a null count makes it not
+    carded).  Per player: ``played``, ``carded`` matches, ``longest_run`` of
+    consecutive carded matches, ``current_run`` (the run ending at the
+    player's last match, 0 if it had no card), ``matches_since_card``
+    (played matches after the last carded one; null if never carded) and
+    ``last_card`` (its kickoff).  Runs use the same gaps-and-islands
+    numbering as :func:`scoring_streaks`, partitioned by player only.
+    """
+    played = latest_appearances(players).where(F.col("minutes") > 0)
+    carded = F.coalesce((F.col("yellows") + F.col("reds")) > 0, F.lit(False))
+    by_player = Window.partitionBy("player_id").orderBy("kickoff")
+    by_flag = Window.partitionBy("player_id", "_carded").orderBy("kickoff")
+    numbered = (
+        played.select("player_id", "kickoff", carded.alias("_carded"))
+        .withColumn("_n", F.row_number().over(by_player))
+        .withColumn("_run", F.col("_n") - F.row_number().over(by_flag))
+    )
+    runs = (
+        numbered.where("_carded")
+        .groupBy("player_id", "_run")
+        .agg(F.count(F.lit(1)).alias("length"), F.max("_n").alias("last_n"), F.max("kickoff").alias("end"))
+    )
+    per_player = numbered.groupBy("player_id").agg(
+        F.count(F.lit(1)).alias("played"),
+        F.count_if("_carded").alias("carded"),
+        F.max("_n").alias("_last_n"),
+    )
+    per_run = runs.groupBy("player_id").agg(
+        F.max("length").alias("longest_run"),
+        F.max_by(F.struct("length", "last_n", "end"), F.col("last_n")).alias("_latest"),
+    )
+    joined = per_player.join(per_run, "player_id", "left")
+    latest_run_is_current = F.col("_latest.last_n") == F.col("_last_n")
+    return joined.select(
+        "player_id",
+        "played",
+        "carded",
+        F.coalesce(F.col("longest_run"), F.lit(0)).cast("long").alias("longest_run"),
+        F.when(latest_run_is_current, F.col("_latest.length")).otherwise(F.lit(0)).cast("long").alias("current_run"),
+        (F.col("_last_n") - F.col("_latest.last_n")).cast("long").alias("matches_since_card"),
+        F.col("_latest.end").alias("last_card"),
+    )
+
+
+PLAYER_DISCIPLINE_STREAKS_SQL = "WITH " + LATEST_SQL + """,
+p AS (SELECT player_id, kickoff, coalesce(yellows + reds > 0, false) AS c FROM l WHERE minutes > 0),
+n AS (SELECT player_id, kickoff, c, row_number() OVER (PARTITION BY player_id ORDER BY kickoff) AS k,
+             row_number() OVER (PARTITION BY player_id ORDER BY kickoff)
+             - row_number() OVER (PARTITION BY player_id, c ORDER BY kickoff) AS run FROM p),
+r AS (SELECT player_id, run, count(*) AS len, max(k) AS last_k, max(kickoff) AS en FROM n WHERE c
+      GROUP BY player_id, run),
+latest AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY last_k DESC) = 1),
+best AS (SELECT player_id, max(len) AS longest FROM r GROUP BY player_id),
+t AS (SELECT player_id, count(*) AS played, count(*) FILTER (WHERE c) AS carded, max(k) AS last_k
+      FROM n GROUP BY player_id)
+SELECT t.player_id, t.played, t.carded, coalesce(best.longest, 0) AS longest_run,
+       CASE WHEN latest.last_k = t.last_k THEN latest.len ELSE 0 END AS current_run,
+       t.last_k - latest.last_k AS matches_since_card, latest.en AS last_card
+FROM t LEFT JOIN best ON t.player_id = best.player_id LEFT JOIN latest ON t.player_id = latest.player_id
+"""
