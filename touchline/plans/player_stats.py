@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators import top_n_per_group
+from touchline.operators.runs import numbered_runs, runs
 from touchline.plans.quality import latest_appearances
 
 # Latest rows as SQL: the delivered row with the greatest loaded_at per
@@ -79,18 +80,8 @@ def scoring_streaks(players: DataFrame) -> DataFrame:
     of several longest runs is reported.
     """
     played = latest_appearances(players).where(F.col("minutes") > 0)
-    scored = F.coalesce(F.col("goals") > 0, F.lit(False))
-    by_player = Window.partitionBy("player_id").orderBy("kickoff")
-    by_flag = Window.partitionBy("player_id", "_scored").orderBy("kickoff")
-    numbered = played.select("player_id", "kickoff", scored.alias("_scored")).withColumn(
-        "_run", F.row_number().over(by_player) - F.row_number().over(by_flag)
-    )
-    runs = (
-        numbered.where("_scored")
-        .groupBy("player_id", "_run")
-        .agg(F.count(F.lit(1)).alias("length"), F.min("kickoff").alias("start"), F.max("kickoff").alias("end"))
-    )
-    best = runs.groupBy("player_id").agg(
+    numbered = numbered_runs(played, ["player_id"], "kickoff", F.col("goals") > 0)
+    best = runs(numbered, ["player_id"], "kickoff").groupBy("player_id").agg(
         F.max("length").alias("longest"),
         F.min_by(F.struct("start", "end"), F.struct(-F.col("length"), F.col("start"))).alias("_best"),
     )
@@ -320,25 +311,14 @@ def player_discipline_streaks(players: DataFrame) -> DataFrame:
     numbering as :func:`scoring_streaks`, partitioned by player only.
     """
     played = latest_appearances(players).where(F.col("minutes") > 0)
-    carded = F.coalesce((F.col("yellows") + F.col("reds")) > 0, F.lit(False))
-    by_player = Window.partitionBy("player_id").orderBy("kickoff")
-    by_flag = Window.partitionBy("player_id", "_carded").orderBy("kickoff")
-    numbered = (
-        played.select("player_id", "kickoff", carded.alias("_carded"))
-        .withColumn("_n", F.row_number().over(by_player))
-        .withColumn("_run", F.col("_n") - F.row_number().over(by_flag))
-    )
-    runs = (
-        numbered.where("_carded")
-        .groupBy("player_id", "_run")
-        .agg(F.count(F.lit(1)).alias("length"), F.max("_n").alias("last_n"), F.max("kickoff").alias("end"))
-    )
+    numbered = numbered_runs(played, ["player_id"], "kickoff", (F.col("yellows") + F.col("reds")) > 0)
+    carded_runs = runs(numbered, ["player_id"], "kickoff")
     per_player = numbered.groupBy("player_id").agg(
         F.count(F.lit(1)).alias("played"),
-        F.count_if("_carded").alias("carded"),
+        F.count_if("_flag").alias("carded"),
         F.max("_n").alias("_last_n"),
     )
-    per_run = runs.groupBy("player_id").agg(
+    per_run = carded_runs.groupBy("player_id").agg(
         F.max("length").alias("longest_run"),
         F.max_by(F.struct("length", "last_n", "end"), F.col("last_n")).alias("_latest"),
     )
