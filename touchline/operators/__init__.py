@@ -9,6 +9,7 @@ from touchline.operators.dedupe import (
 )
 from touchline.operators.pairing import MATCH_COLUMNS, distinct_match_pairs, pair_matches
 from touchline.operators.ranking import keep_group_maximum, keep_maximum, top_n_per_group
+from touchline.operators.runs import numbered_runs, runs
 
 __all__ = [
     "MATCH_COLUMNS",
@@ -20,6 +21,8 @@ __all__ = [
     "keep_group_maximum",
     "keep_maximum",
     "latest_per_key",
+    "numbered_runs",
     "pair_matches",
+    "runs",
     "top_n_per_group",
 ]
