@@ -22,7 +22,7 @@ from touchline.llm import text_hashing as th
 FEATURE_BITS = 18
 #: Labelled documents that a model is fitted on at most, taken by hash.
 TRAINING_DOCUMENTS = 8_000
-PASSES = 3
+PASSES = 10
 
 _KINDS = np.zeros(256, dtype=np.uint8)
 _KINDS[33:127] = 1
@@ -79,10 +79,10 @@ class QualityModel:
 def fit_by_ftrl(
     rows: list[tuple[np.ndarray, np.ndarray, int]],
     passes: int = PASSES,
-    alpha: float = 0.5,
-    beta: float = 1.0,
+    alpha: float = 1.0,
+    beta: float = 0.1,
     l1: float = 0.02,
-    l2: float = 0.1,
+    l2: float = 0.01,
 ) -> QualityModel:
     """Logistic regression on ``(features, weights, label)`` rows, one proximal update per row."""
     size = (1 << FEATURE_BITS) + 1
@@ -93,8 +93,9 @@ def fit_by_ftrl(
         return np.where(np.abs(z[at]) <= l1, 0.0, -pulled / ((beta + np.sqrt(n[at])) / alpha + l2))
 
     rows = [(np.append(f, size - 1), np.append(x, 1.0), y) for f, x, y in rows]
+    order = np.random.default_rng(0)
     for _ in range(passes):
-        for at, x, y in rows:
+        for at, x, y in (rows[k] for k in order.permutation(len(rows))):
             w = current(at)
             gradient = (1 / (1 + np.exp(-np.clip(w @ x, -35, 35))) - y) * x
             squared = gradient * gradient
