@@ -37,8 +37,12 @@ def drop_copies(df: DataFrame, copy_key: Sequence[str]) -> DataFrame:
 
 
 def drop_match_copies(matches: DataFrame) -> DataFrame:
-    """``match_sides`` without exact copies, recognised by the promised copy key."""
-    return drop_copies(matches, MATCH_COPY_KEY)
+    """``match_sides`` without exact copies, recognised by the promised copy key.
+
+    The other text columns join the key, where copies agree as well: Spark then
+    hashes instead of sorting, and later filters on them reach the scan.
+    """
+    return drop_copies(matches, [*MATCH_COPY_KEY, *(c for c in ("side", "referee", "season") if c in matches.columns)])
 
 
 def drop_appearance_copies(players: DataFrame) -> DataFrame:
