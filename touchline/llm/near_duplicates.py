@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm import text_hashing as th
@@ -208,11 +208,9 @@ def near_duplicates(
         .select("first_doc", "i", "left", F.posexplode("right_bands").alias("j", "right"))
         .select(F.col("first_doc").alias("doc"), F.xxhash64("i", "j", "left", "right").alias("entry"))
     )
-    shared = entries.groupBy("entry").agg(F.min("doc").alias("leader"), F.max("doc").alias("last"))
-    members = stored(
-        entries.join(shared.where("leader < last").select("entry", "leader"), "entry").select("doc", "leader").distinct(),
-        "candidates",
-    )
+    same_entry = Window.partitionBy("entry")
+    met = entries.withColumns({"leader": F.min("doc").over(same_entry), "last": F.max("doc").over(same_entry)})
+    members = stored(met.where("leader < last").select("doc", "leader").distinct(), "candidates")
 
     blocks = members.groupBy("leader").agg(F.ceil(F.count("*") / block_documents).cast("int").alias("blocks"))
     placed = (
@@ -221,9 +219,10 @@ def near_duplicates(
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("doc", "leader", F.least("own", "with").alias("block"), F.greatest("own", "with").alias("other"))
     )
-    sets = texts.join(members.select("doc").distinct(), "doc", "left_semi").mapInArrow(_set_rows, "doc long, shingles binary")
+    # Merge joins also where few candidates would fit a broadcast, so that costs measured on a sample hold for the whole.
+    sets = texts.join(members.select("doc").distinct().hint("merge"), "doc", "left_semi").mapInArrow(_set_rows, "doc long, shingles binary")
     links = (
-        placed.join(sets, "doc")
+        placed.join(sets.hint("merge"), "doc")
         .repartition("leader", "block", "other")
         .sortWithinPartitions("leader", "block", "other")
         .mapInPandas(_link_groups(percent), "a long, b long")
