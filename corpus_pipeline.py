@@ -16,8 +16,10 @@ from touchline.tables import read_table
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that pass the quality rules of their language and source."""
-    return quality_rules.quality_rules(docs).where("quality.kept").select(docs.columns)
+    """The documents that pass the quality rules of their language and source; rows without an id stay."""
+    judged = quality_rules.quality_rules(docs, keep_text=False)
+    poor = judged.where("not quality.kept").select("doc_id").distinct()
+    return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm import text_hashing as th
-from touchline.llm.storage import stored
+from touchline.llm.storage import discard, stored
 
 LENGTH = 50
 KEY_BYTES = 20
@@ -272,6 +272,8 @@ def repeated_passages(
         "regions",
     )
 
+    discard(runs)
+
     distinct = regions.groupBy("place", "mark").agg(F.min("doc").alias("first_doc"), F.any_value("region").alias("region"))
     matches = (
         distinct.repartition("place")
