@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm import text_hashing as th
 from touchline.llm.components import connected_components
-from touchline.llm.storage import stored
+from touchline.llm.storage import discard, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
@@ -230,7 +230,7 @@ def near_duplicates(
     components = connected_components(links)
 
     first = classes.select("n_shingles", "set_a", "set_b", "first_doc")
-    return (
+    verdicts = stored(
         sketches.select("doc", "n_shingles", "set_a", "set_b")
         .join(first, ["n_shingles", "set_a", "set_b"], "left")
         .join(components.withColumnRenamed("node", "first_doc"), "first_doc", "left")
@@ -240,5 +240,9 @@ def near_duplicates(
             "n_shingles",
             "component_id",
             F.coalesce(F.col("doc") == F.col("component_id"), F.lit(True)).alias("kept"),
-        )
+        ),
+        "verdicts",
     )
+    discard(sketches)
+    discard(members)
+    return verdicts

@@ -281,14 +281,17 @@ def repeated_passages(
         .mapInPandas(_match(length, index_bytes), "place long, mark long, first_doc long, spans array<long>")
     )
     everywhere = F.array((F.octet_length("region") - length + 1).cast("long"))
-    spans = (
+    spans = stored(
         regions.select("doc", "place", "start", "mark", everywhere.alias("everywhere"))
         .join(matches, ["place", "mark"])
         .withColumn("spans", F.when(F.col("doc") > F.col("first_doc"), F.col("everywhere")).otherwise(F.col("spans")))
         .where(F.size("spans") > 0)
         .groupBy("doc")
-        .agg(F.collect_list(F.transform("spans", lambda s: s + F.col("start") * F.lit(int(_SPAN)))).alias("spans"))
+        .agg(F.collect_list(F.transform("spans", lambda s: s + F.col("start") * F.lit(int(_SPAN)))).alias("spans")),
+        "repeats",
     )
+    discard(regions)
+
     return (
         texts.join(spans, "doc")
         .select("doc", F.col("text").cast("binary"), "spans")
