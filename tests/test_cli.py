@@ -4,14 +4,36 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from tests.conftest import data_dir
-from touchline.__main__ import available_jobs, main
+from touchline import jobs
+from touchline.__main__ import available_jobs, job_arguments, main
+from touchline.sources.reports import saved_row_count
 
 
-def test_jobs_listed_take_only_the_tables_folder():
+def test_jobs_listed_return_reports():
     known = available_jobs()
-    assert "shot_accuracy" in known and "report_batch" in known
-    assert "featured_player" not in known and "resume_report_batch" not in known
+    assert {"shot_accuracy", "report_batch", "resume_report_batch"} <= set(known)
+    assert "featured_player" not in known
+
+
+def test_job_arguments_are_typed_and_checked():
+    job = available_jobs()["resume_report_batch"]
+    assert job_arguments(job, ["out_dir=/out", "team=A=B", "last=3"]) == {"out_dir": "/out", "team": "A=B", "last": 3}
+    for wrong in ([], ["out_dir"], ["out_dir=/out", "colour=red"], ["out_dir=/out", "last=soon"]):
+        with pytest.raises(ValueError):
+            job_arguments(job, wrong)
+
+
+def test_batch_takes_its_subjects_from_the_command_line(spark, scratch_dir):
+    tables, out = data_dir("sf0.001"), os.path.join(scratch_dir, "batch")
+    settings = [f"out_dir={out}", f"team={jobs.FEATURED_TEAM}", "opponent=nobody", "player=nobody", "first=2", "last=3"]
+    main(["report_batch", "--tables", tables, *(x for s in settings for x in ("--set", s))])
+    assert saved_row_count(spark, f"{out}/player_cards_against") == 0
+    assert saved_row_count(spark, f"{out}/player_home_matches") == 0
+    assert saved_row_count(spark, f"{out}/scorer_form") == jobs.scorer_form(spark, tables, 2, 3).count()
+    assert saved_row_count(spark, f"{out}/team_squad") == jobs.team_squad(spark, tables).count()
 
 
 def test_job_result_is_written(spark, scratch_dir):

@@ -6,11 +6,14 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.sqlcheck import duckdb_rows
 from touchline import jobs
+from touchline.operators.glm import fit_glm
 from touchline.plans import models
+from touchline.plans.standings import _outcome_probabilities
 from touchline.tables import APPEARANCES, MATCH_SIDES, read_table
 
 MATCHES_SQL = """
@@ -184,3 +187,20 @@ def test_expected_points_equal_poisson_sums(spark, scale):
     for key, (m, p, x) in want.items():
         assert got[key]["matches"] == m and got[key]["points"] == p
         assert got[key]["expected_points"] == pytest.approx(x, abs=1e-6 * m)
+
+
+def test_outcome_probabilities_add_up_for_any_mean(spark):
+    means = [(0.0, 0.0), (-1.0, 2.0), (1.3, 0.4), (120.0, 95.0), (2000.0, 1990.0)]
+    odds = _outcome_probabilities(F.col("h"), F.col("a"))
+    rows = spark.createDataFrame(means, "h double, a double").select("h", "a", odds.alias("o")).collect()
+    for row in rows:
+        assert row.o.home + row.o.away + row.o.draw == pytest.approx(1.0, abs=1e-9)
+    assert rows[0].o.draw == 1.0
+    assert rows[1].o.away == pytest.approx(1 - math.exp(-2.0))
+
+
+def test_fit_that_does_not_converge_is_an_error(spark):
+    rows = spark.createDataFrame([(0.0, 0), (1.0, 1), (2.0, 0), (3.0, 1)], "x double, y int")
+    assert fit_glm(rows, ["x"], "y", "logistic").iterations > 2
+    with pytest.raises(ArithmeticError):
+        fit_glm(rows, ["x"], "y", "logistic", max_iter=2)

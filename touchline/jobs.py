@@ -236,27 +236,41 @@ def player_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(rejects_path)
 
 
-def batch_parameters(spark: SparkSession, players_df: DataFrame, team: str) -> batch.BatchParameters:
-    """Arguments of the parameterised reports."""
-    row = players.regular_player(players_df, team).first()
+def batch_parameters(
+    players_df: DataFrame, team: str, opponent: str | None, player: str | None, first: int, last: int
+) -> batch.BatchParameters:
+    """Arguments of the parameterised reports.
+
+    ``opponent`` defaults to ``team``, and ``player`` to the team's most regular one, which costs a
+    pass over the player table.
+    """
+    if player is None:
+        row = players.regular_player(players_df, team).first()
+        player = row["player"] if row else ""
     return batch.BatchParameters(
-        team=team, opponent=team, player=row["player"] if row else "",
-        first_gameweek=FIRST_GAMEWEEK, last_gameweek=LAST_GAMEWEEK,
+        team=team, opponent=team if opponent is None else opponent, player=player,
+        first_gameweek=first, last_gameweek=last,
     )
 
 
-def report_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def report_batch(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, team: str = FEATURED_TEAM,
+    opponent: str | None = None, player: str | None = None, first: int = FIRST_GAMEWEEK, last: int = LAST_GAMEWEEK,
+) -> DataFrame:
     """Run and save all twelve reports into a new folder; one row per report with its row count."""
     out = out_dir or fresh_folder(spark, "report-batch")
     players_df = _players(spark, tables_dir)
-    params = batch_parameters(spark, players_df, FEATURED_TEAM)
+    params = batch_parameters(players_df, team, opponent, player, first, last)
     return batch.run_report_batch(spark, _matches(spark, tables_dir), players_df, out, params)
 
 
-def resume_report_batch(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Complete a report batch in ``out_dir`` that an earlier run left unfinished."""
+def resume_report_batch(
+    spark: SparkSession, tables_dir: str, out_dir: str, team: str = FEATURED_TEAM,
+    opponent: str | None = None, player: str | None = None, first: int = FIRST_GAMEWEEK, last: int = LAST_GAMEWEEK,
+) -> DataFrame:
+    """Complete a report batch in ``out_dir`` that an earlier run with the same arguments left unfinished."""
     players_df = _players(spark, tables_dir)
-    params = batch_parameters(spark, players_df, FEATURED_TEAM)
+    params = batch_parameters(players_df, team, opponent, player, first, last)
     return batch.run_report_batch(spark, _matches(spark, tables_dir), players_df, out_dir, params, resume=True)
 
 
@@ -268,13 +282,16 @@ def export_report_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
     )
 
 
-def uploads_to_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def uploads_to_reports(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, team: str | None = None,
+    opponent: str | None = None, player: str | None = None, first: int = FIRST_GAMEWEEK, last: int = LAST_GAMEWEEK,
+) -> DataFrame:
     """The whole job from raw uploads to saved reports.
 
     Both upload tables are parsed and stored with their quarantines; the
     stored typed rows (re-sent files counted each time) then feed the report
-    batch.  The team is ``FEATURED_TEAM`` when it occurs in the uploads, else
-    the team with the most rows; the player is that team's most regular one.
+    batch.  Without ``team``, it is ``FEATURED_TEAM`` when that occurs in the
+    uploads, else the team with the most rows.
     """
     out = (out_dir or fresh_folder(spark, "uploads-to-reports")).rstrip("/")
     uploads.store_uploads(
@@ -287,8 +304,10 @@ def uploads_to_reports(spark: SparkSession, tables_dir: str, out_dir: str | None
     )
     matches_df = spark.read.parquet(f"{out}/tables/matches").drop("file", "line_no")
     players_df = spark.read.parquet(f"{out}/tables/players").drop("file", "line_no")
-    chosen = batch.choose_team(matches_df, FEATURED_TEAM).first()
-    params = batch_parameters(spark, players_df, chosen["team"] if chosen else FEATURED_TEAM)
+    if team is None:
+        chosen = batch.choose_team(matches_df, FEATURED_TEAM).first()
+        team = chosen["team"] if chosen else FEATURED_TEAM
+    params = batch_parameters(players_df, team, opponent, player, first, last)
     return batch.run_report_batch(spark, matches_df, players_df, f"{out}/reports", params)
 
 

@@ -51,7 +51,8 @@ def fit_glm(
 
     ``rows`` holds numeric ``features`` and ``label`` columns without nulls.
     Iterates Newton steps until the largest coefficient change falls below
-    ``tol`` (relative to the coefficient size).
+    ``tol`` (relative to the coefficient size), and raises ``ArithmeticError``
+    when ``max_iter`` steps do not get there.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     data = rows.select(*[F.col(c).cast("double").alias(c) for c in (*features, label)]).checkpoint()
@@ -88,6 +89,8 @@ def fit_glm(
         beta = beta + step
         if np.max(np.abs(step) / np.maximum(1.0, np.abs(beta))) < tol:
             break
+    else:
+        raise ArithmeticError(f"the {family} fit of {label} did not converge in {max_iter} steps")
     eta = _linear(xs[1:], beta)
     if family == "logistic":
         # -log-likelihood per row: log(1 + e^eta) - y * eta, written stably.

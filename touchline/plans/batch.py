@@ -111,14 +111,18 @@ def run_report_batch(
 
     Without ``resume`` an existing report folder is an error, raised before
     anything is written.  With ``resume`` committed folders are kept and
-    counted, and partial or missing ones are (re)written.  Reports are
-    written by up to ``CONCURRENT_REPORTS`` Spark jobs at a time.
+    counted, and partial or missing ones are (re)written; the inputs are only
+    read if there are any.  Reports are written by up to ``CONCURRENT_REPORTS``
+    Spark jobs at a time.
     """
     targets = {name: f"{out_dir.rstrip('/')}/{name}" for name in REPORTS}
     if not resume:
         existing = [name for name, path in targets.items() if report_started(spark, path)]
         if existing:
             raise FileExistsError(f"report folders already exist: {', '.join(existing)}")
+    pending = [name for name, path in targets.items() if not (resume and report_complete(spark, path))]
+    if not pending:
+        return _counts(spark, [(name, saved_row_count(spark, path)) for name, path in targets.items()])
     matches = matches.select(*BATCH_MATCH_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     players = players.select(*BATCH_PLAYER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -129,7 +133,7 @@ def run_report_batch(
 
         def save(name: str) -> int:
             path = targets[name]
-            if not (resume and report_complete(spark, path)):
+            if name in pending:
                 partial = resume and report_started(spark, path)
                 write_report(reports[name], path, mode="overwrite" if partial else "errorifexists")
             return saved_row_count(spark, path)

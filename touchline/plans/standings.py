@@ -6,8 +6,6 @@ some rows twice.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -215,46 +213,38 @@ WINDOW w AS (PARTITION BY competition, team ORDER BY kickoff, loaded_at ROWS BET
 """
 
 
-# Goal counts in the Poisson sums of expected points; for an xG of 10 the
-# probability of more goals is below 1e-13.
-POISSON_TERMS = 50
-# ln(k!) for k = 0 .. POISSON_TERMS - 1.
-LOG_FACTORIALS = [math.lgamma(k + 1) for k in range(POISSON_TERMS)]
-
-
-def _poisson_pmf(rate: F.Column) -> F.Column:
-    """Probabilities of 0 .. POISSON_TERMS - 1 goals for a Poisson mean ``rate`` (0 if not positive)."""
-    log_factorials = F.array(*[F.lit(v) for v in LOG_FACTORIALS])
-    return F.transform(
-        log_factorials,
-        lambda log_factorial, k: F.when(rate > 0, F.exp(k * F.log(rate) - rate - log_factorial)).otherwise(
-            F.when(k == 0, F.lit(1.0)).otherwise(F.lit(0.0))
-        ),
-    )
-
-
 def _outcome_probabilities(home: F.Column, away: F.Column) -> F.Column:
-    """P(home win), P(away win) and P(draw) for independent goal distributions given as arrays.
+    """P(home win), P(away win) and P(draw) for independent Poisson goals with means ``home`` and ``away``.
 
     One pass over goal counts: each side's running CDF multiplies the other
-    side's probability of scoring exactly that many.
+    side's probability of scoring exactly that many.  The counts run ten
+    standard deviations and thirty goals past the larger mean, which leaves out
+    less than 1e-15 whatever the means.  A mean that is not positive gives no goals.
     """
     zero = F.lit(0.0)
+    home, away = F.greatest(home, zero), F.greatest(away, zero)
+    larger = F.greatest(home, away)
+    last = F.ceil(larger + 10 * F.sqrt(larger) + 30)
+    never = F.lit(float("-inf"))
+    log_home, log_away = F.coalesce(F.ln(home), never), F.coalesce(F.ln(away), never)
     start = F.struct(
-        zero.alias("cdf_h"), zero.alias("cdf_a"), zero.alias("home"), zero.alias("away"), zero.alias("draw")
+        (-home).alias("log_h"), (-away).alias("log_a"), zero.alias("cdf_h"), zero.alias("cdf_a"),
+        zero.alias("home"), zero.alias("away"), zero.alias("draw"),
     )
 
-    def step(acc: F.Column, x: F.Column) -> F.Column:
+    def step(acc: F.Column, goals: F.Column) -> F.Column:
+        h, a, log_next = F.exp(acc["log_h"]), F.exp(acc["log_a"]), F.ln(goals + 1.0)
         return F.struct(
-            (acc["cdf_h"] + x["h"]).alias("cdf_h"),
-            (acc["cdf_a"] + x["a"]).alias("cdf_a"),
-            (acc["home"] + x["h"] * acc["cdf_a"]).alias("home"),
-            (acc["away"] + x["a"] * acc["cdf_h"]).alias("away"),
-            (acc["draw"] + x["h"] * x["a"]).alias("draw"),
+            (acc["log_h"] + log_home - log_next).alias("log_h"),
+            (acc["log_a"] + log_away - log_next).alias("log_a"),
+            (acc["cdf_h"] + h).alias("cdf_h"),
+            (acc["cdf_a"] + a).alias("cdf_a"),
+            (acc["home"] + h * acc["cdf_a"]).alias("home"),
+            (acc["away"] + a * acc["cdf_h"]).alias("away"),
+            (acc["draw"] + h * a).alias("draw"),
         )
 
-    pairs = F.arrays_zip(home.alias("h"), away.alias("a"))
-    return F.aggregate(pairs, start, step)
+    return F.aggregate(F.sequence(F.lit(0).cast("long"), last), start, step)
 
 
 def expected_points_table(matches: DataFrame) -> DataFrame:
@@ -275,10 +265,7 @@ def expected_points_table(matches: DataFrame) -> DataFrame:
         "competition", F.col("h_season").alias("season"),
         F.col("h_team").alias("home_team"), F.col("a_team").alias("away_team"),
         F.col("h_goals_for").alias("hg"), F.col("a_goals_for").alias("ag"),
-        _poisson_pmf(F.col("h_xg_for")).alias("h"), _poisson_pmf(F.col("a_xg_for")).alias("a"),
-    ).select(
-        "competition", "season", "home_team", "away_team", "hg", "ag",
-        _outcome_probabilities(F.col("h"), F.col("a")).alias("o"),
+        _outcome_probabilities(F.col("h_xg_for").cast("double"), F.col("a_xg_for").cast("double")).alias("o"),
     ).select(
         "competition", "season", "home_team", "away_team", "hg", "ag",
         F.col("o.home").alias("p_home"), F.col("o.away").alias("p_away"), F.col("o.draw").alias("p_draw"),
