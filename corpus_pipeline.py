@@ -14,6 +14,11 @@ from touchline.llm.storage import stored
 from touchline.llm.tokens import vocabulary_path
 from touchline.tables import read_table
 
+#: Training text goes as a near copy from this similarity on, lower than the operator's default.
+NEAR_PERCENT = 80
+#: With so many bands, a link at exactly 80 per cent goes unseen with a chance of 1 in 100,000.
+NEAR_BANDS = 12
+
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that pass the quality rules of their language and source; rows without an id stay."""
@@ -24,7 +29,8 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    others = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    judged = near_duplicates.near_duplicates(docs, percent=NEAR_PERCENT, bands=NEAR_BANDS)
+    others = judged.where("not kept").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -230,3 +230,17 @@ def test_pipeline_stages_keep_the_document_columns(spark, docs, empty):
     for rows in (docs, empty):
         for name, stage in corpus_pipeline.STAGES[:-1]:
             assert stage(spark, rows, "").dtypes == docs.dtypes, name
+
+
+def test_pipeline_drops_near_copies_from_80_per_cent(spark):
+    import corpus_pipeline
+
+    rng, rows = random.Random(6), []
+    for k in range(30):
+        words = [f"{w}{rng.random()}" for w in sentence(rng, 104).split(" ")]
+        rows.append((k, " ".join(words), "en", "a", 0))
+        words[30], words[60] = "changed", "twice"
+        rows.append((k + 100, " ".join(words), "en", "a", 0))
+    assert 0.80 < len(shingles(rows[0][1]) & shingles(rows[1][1])) / len(shingles(rows[0][1]) | shingles(rows[1][1])) < 0.85
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r.doc_id for r in left.collect()) == list(range(30))
