@@ -121,6 +121,18 @@ def test_quality_figures_and_adaptive_limits(spark, docs, empty, texts):
     assert quality_rules.quality_rules(empty).count() == 0
 
 
+def test_repetition_far_above_its_group_is_rejected(spark):
+    rng = random.Random(2)
+    rows = [(k, "\n".join(sentence(rng, 10) for _ in range(10)), "en", "a", 0) for k in range(40)]
+    passage = sentence(rng, 47)
+    rows.append((97, f"{passage} {sentence(rng, 106)} {passage}", "en", "a", 0))
+    rows.append((98, "\n".join([sentence(rng, 90), *["read more"] * 12]), "en", "a", 0))
+    rows.append((99, "\n".join([*(sentence(rng, 20) for _ in range(5)), *["read more"] * 2]), "en", "a", 0))
+    judged = by_id(quality_rules.quality_rules(spark.createDataFrame(rows, SCHEMA)))
+    assert not any(r.quality.base_failed for r in judged.values())
+    assert [k for k, r in judged.items() if not r.quality.kept] == [97, 98]
+
+
 def test_mixing_reaches_its_weights_and_repeats(spark, docs, empty):
     many = spark.range(20_000).selectExpr("id as doc_id", "'abcd' as text", "if(id % 10 = 0, 'small', 'big') as source", "7 as copy")
     first = mixing.mix_sources(many, {"small": 1, "big": 1}).groupBy("source").count().collect()

@@ -19,8 +19,9 @@ from touchline.llm.storage import stored
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: A figure is an outlier this many quartile distances outside the quartiles.
-FENCE = 6.0
+#: A figure is an outlier this many quartile distances outside the quartiles.  Shares have a
+#: nearer fence: most groups repeat next to nothing, and their limits must stay below the base rule's.
+FENCE = {"word_length": 6.0, "symbols_per_word": 6.0, "repeat_share": 3.0, "duplicate_line_share": 3.0}
 #: Least quartile distance of each figure, so that uniform groups keep near-uniform rows.
 LEAST_SPREAD = {"word_length": 0.15, "symbols_per_word": 0.02, "repeat_share": 0.15, "duplicate_line_share": 0.15}
 
@@ -73,9 +74,10 @@ def text_statistics(text: Column) -> Column:
     """A struct of the base figures of one text; a null text counts as empty.
 
     ``n_words`` and ``word_chars`` (words are runs of anything but ASCII white
-    space), ``n_symbols`` (characters of ``#*$%&|<>``), ``n_dup_lines`` (lines
-    with a word that equal an earlier line) and ``n_repeat_words`` (words in
-    three-word windows found at least twice in the text).
+    space), ``n_symbols`` (characters of ``#*$%&|<>``), ``n_lines`` (lines with
+    a word), ``n_dup_lines`` (those that equal an earlier line) and
+    ``n_repeat_words`` (words in three-word windows found at least twice in the
+    text).
     """
     text = F.coalesce(text.cast("string"), F.lit(""))
     spaced = text
@@ -87,11 +89,18 @@ def text_statistics(text: Column) -> Column:
         words,
         lambda w: F.struct(F.size(w).cast("long").alias("n_words"), _repeated_window_words(w).alias("n_repeat_words")),
     )
+    compared = _bind(
+        lines,
+        lambda x: F.struct(
+            F.size(x).cast("long").alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")
+        ),
+    )
     return F.struct(
         counted["n_words"].alias("n_words"),
         F.char_length(_without_spaces(text)).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        _bind(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long")).alias("n_dup_lines"),
+        compared["n_lines"].alias("n_lines"),
+        compared["n_dup_lines"].alias("n_dup_lines"),
         counted["n_repeat_words"].alias("n_repeat_words"),
     )
 
@@ -102,7 +111,7 @@ def _figures(stats: Column) -> dict[str, Column]:
         "word_length": stats["word_chars"] / words,
         "symbols_per_word": stats["n_symbols"] / words,
         "repeat_share": stats["n_repeat_words"] / words,
-        "duplicate_line_share": stats["n_dup_lines"] / words,
+        "duplicate_line_share": stats["n_dup_lines"] / stats["n_lines"],
     }
 
 
@@ -110,15 +119,15 @@ def quality_rules(
     docs: DataFrame,
     text_col: str = "text",
     group_cols: tuple[str, ...] = ("lang", "source"),
-    fence: float = FENCE,
+    fence: dict[str, float] = FENCE,
     keep_text: bool = True,
 ) -> DataFrame:
     """``docs`` with a struct ``quality``: the base figures, ``base_failed`` and ``kept``.
 
     A document fails the base rules with fewer than 50 words, or with more than
     half of its words in repeated three-word windows.  The others are kept
-    unless a figure lies more than ``fence`` quartile distances above the
-    group's upper quartile, or, for word length, below the lower one.
+    unless a figure lies more than its ``fence`` of quartile distances above
+    the group's upper quartile, or, for word length, below the lower one.
 
     Null and empty texts have no words and fail.  Null groups are groups of
     their own.  Repeated rows are judged alike, and every input row is
@@ -144,13 +153,14 @@ def quality_rules(
     for name in figures:
         low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
         spread = F.greatest(high - low, F.lit(LEAST_SPREAD[name]))
-        limits += [(low - fence * spread).alias(f"{name}_low"), (high + fence * spread).alias(f"{name}_high")]
+        limits += [(low - fence[name] * spread).alias(f"{name}_low"), (high + fence[name] * spread).alias(f"{name}_high")]
     limits = sketches.select(F.col("group").alias("limit_group"), *limits)
 
     usual = F.col("word_length_low") <= figures["word_length"]
     for name, value in figures.items():
         usual = usual & (value <= F.col(f"{name}_high"))
     kept = F.when(F.col("base_failed"), False).otherwise(usual)
+    shown = (F.col(f"stats.{c}") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
     return rows.join(limits, F.col("group") == F.col("limit_group"), "left").select(
-        "row.*", F.struct("stats.*", "base_failed", kept.alias("kept")).alias("quality")
+        "row.*", F.struct(*shown, "base_failed", kept.alias("kept")).alias("quality")
     )
