@@ -236,6 +236,21 @@ def test_conversations_follow_quotes(spark):
     assert conversations.link_conversations(table.limit(0)).count() == 0
 
 
+def test_replies_find_their_parent_by_deeper_and_partial_quotes(spark):
+    """The mails are made up for this test."""
+    mails = [
+        ("a1", 1, "Is the hall free?"), ("b1", 2, "Is the bus late?"), ("a2", 3, "> Is the hall free?\nYes."),
+        ("b2", 4, "> Is the bus late?\nYes."), ("a3", 5, ">> Is the hall free?\n> Yes.\nGreat."),
+        ("c1", 6, "The first point.\n\nThe second\npoint."), ("c2", 7, "> The second point.\nNot so."),
+        ("d1", 8, "> The first point.\nAgreed.\n> Not so.\nWhy?"), ("b3", 9, ">> Is the bus late?\n> Yes.\nPity."),
+    ]
+    table = spark.createDataFrame([(*mail, "user") for mail in mails], "message_id string, sent_at long, text string, role string")
+    found = {r.message_id: r.parent_id for r in conversations.link_conversations(table).collect()}
+    assert found == {
+        "a1": None, "b1": None, "c1": None, "a2": "a1", "b2": "b1", "a3": "a2", "b3": "b2", "c2": "c1", "d1": "c1",
+    }
+
+
 def test_pipeline_stages_keep_the_document_columns(spark, docs, empty):
     import corpus_pipeline
 
