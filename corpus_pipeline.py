@@ -6,6 +6,9 @@ the stage it was in.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +24,16 @@ NEAR_BANDS = 12
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that pass the quality rules of their language and source; rows without an id stay."""
-    judged = quality_rules.quality_rules(docs, keep_text=False)
-    poor = judged.where("not quality.kept").select("doc_id").distinct()
-    return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
+    """The documents that pass the quality rules of their language and source.
+
+    A verdict finds its row by all that it depends on, so missing and repeated ids do no harm.
+    """
+    marked = docs.withColumn("text_hash", F.xxhash64("text"))
+    judged = quality_rules.quality_rules(marked, keep_text=False)
+    keys = ("doc_id", "text_hash", "lang", "source")
+    poor = judged.where("not quality.kept").select(*(F.col(c).alias(f"poor_{c}") for c in keys)).distinct()
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"poor_{c}")) for c in keys))
+    return marked.join(poor, same, "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

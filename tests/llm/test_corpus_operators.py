@@ -271,3 +271,14 @@ def test_pipeline_drops_near_copies_from_80_per_cent(spark):
     assert 0.80 < len(shingles(rows[0][1]) & shingles(rows[1][1])) / len(shingles(rows[0][1]) | shingles(rows[1][1])) < 0.85
     left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert sorted(r.doc_id for r in left.collect()) == list(range(30))
+
+
+def test_pipeline_judges_each_row_by_its_own_text(spark):
+    import corpus_pipeline
+
+    rng = random.Random(8)
+    good = [sentence(rng, 80) for _ in range(3)]
+    rows = [(None, "short", "en", "a", 0), (None, good[0], "en", "a", 0), (7, good[1], None, "a", 0), (7, "short", None, "a", 0)]
+    rows += [(8, None, "en", None, 0), (9, good[2], "en", None, 0)]
+    left = corpus_pipeline.drop_poor_documents(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r.text for r in left.collect()) == sorted(good)
