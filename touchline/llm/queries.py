@@ -14,6 +14,7 @@ from touchline.llm import (
     quality_rules,
     repeated_passages,
     token_files,
+    token_groups,
     toxicity,
 )
 from touchline.llm.tokens import vocabulary_path
@@ -57,6 +58,11 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, DOCUMENTS))
 
 
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the component it belongs to by links of 80 per cent similarity."""
+    return token_groups.similar_documents(read_table(spark, tables_dir, DOCUMENTS))
+
+
 def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document loses to passages of 50 bytes or more that smaller documents also hold."""
     docs = read_table(spark, tables_dir, DOCUMENTS)
