@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from touchline.llm import conversations, mixing, near_duplicates, nearest_neighbours, packing, quality_classifier
 from touchline.llm import quality_rules, repeated_passages, token_files, toxicity
@@ -142,12 +143,13 @@ def test_mixing_reaches_its_weights_and_repeats(spark, docs, empty):
 
 
 def test_text_encoder_gives_the_librarys_ids(texts):
-    encoder, rng = TextEncoder(vocabulary_path()), random.Random(5)
+    encoder, library, rng = TextEncoder(vocabulary_path()), Tokenizer.from_file(vocabulary_path()), random.Random(5)
     odd = ["".join(rng.choice("  \n\taBé.,'s1\xa0漢-\r") for _ in range(rng.randint(0, 12))) for _ in range(3000)]
-    for batch in (odd, [t or "" for t in texts], []):
+    special = ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>y z", "<|endof text|> c"]
+    for batch in (odd, [t or "" for t in texts], special, []):
         ids, counts = encoder.encode(batch)
         ends = np.cumsum(counts)
-        want = [e.ids for e in encoder._tokenizer.encode_batch(batch, add_special_tokens=False)]
+        want = [e.ids for e in library.encode_batch(batch, add_special_tokens=False)]
         assert [ids[a:b].tolist() for a, b in zip(ends - counts, ends)] == want
 
 
@@ -205,6 +207,17 @@ def test_neighbours_against_all_pairs(spark):
     assert nearest_neighbours.nearest_neighbours(table.limit(0), F.col("id") == 0).count() == 0
 
 
+def test_vectors_of_every_length_are_searched(spark):
+    rng = np.random.default_rng(3)
+    vectors = {k: rng.normal(size=4 if k % 2 else 6).tolist() for k in range(60)} | {60: [1.0] * 9}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    found = nearest_neighbours.nearest_neighbours(table, F.col("id").isin(10, 11, 60), neighbours=5).collect()
+    for query in (10, 11):
+        alike = [k for k in vectors if k != query and len(vectors[k]) == len(vectors[query])]
+        assert {r.vec_id for r in found if r.query_id == query} <= set(alike)
+    assert [sum(r.query_id == q for r in found) for q in (10, 11, 60)] == [5, 5, 0]
+
+
 @pytest.mark.parametrize("fit, label", [(quality_classifier.fit_quality, "quality"), (toxicity.fit_toxicity, "toxic")])
 def test_classifiers_on_held_out_texts(spark, docs, empty, fit, label):
     rng = random.Random(4)

@@ -46,40 +46,44 @@ def probe_order(places: np.ndarray, probes: int) -> np.ndarray:
     return moves[np.argsort(cost, axis=1, kind="stable")[:, :probes]]
 
 
-def _hash_vectors(dimension: int, longest: float, probes: int, seed: int):
+def _hash_vectors(longest: dict[int, float], probes: int, seed: int):
+    """Bucket entries of vectors; ``longest`` has the greatest length for each number of components."""
+
+    def entries(rows: pd.DataFrame, size: int) -> Iterator[pd.DataFrame]:
+        directions, shifts = _tables(size, seed)
+        vectors = np.stack(rows["vector"].to_numpy()).astype(np.float64)
+        ids, is_query = rows["id"].to_numpy(), rows["is_query"].to_numpy()
+        scaled = vectors / longest[size]
+        extra = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))
+        queries = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        for asks in (False, True):
+            chosen = is_query == asks
+            if not chosen.any():
+                continue
+            points = np.column_stack([queries, np.zeros(len(rows))] if asks else [scaled, extra])[chosen]
+            cells = points @ directions / CELL_WIDTH + shifts
+            corner = np.floor(cells).astype(np.int64)
+            for table in range(TABLES):
+                own = slice(table * PROJECTIONS, (table + 1) * PROJECTIONS)
+                home = corner[:, None, own]
+                visited = home + probe_order((cells - corner)[:, own], probes) if asks else home
+                bucket = ((visited + 512) * 1024 ** np.arange(PROJECTIONS)).sum(axis=2)
+                yield pd.DataFrame(
+                    {
+                        "id": np.repeat(ids[chosen], bucket.shape[1]),
+                        "is_query": asks,
+                        "table": size * TABLES + table,
+                        "bucket": bucket.ravel(),
+                        "vector": list(np.repeat(vectors[chosen], bucket.shape[1], axis=0)),
+                    }
+                )
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        directions, shifts = _tables(dimension, seed)
         for batch in batches:
             for at in range(0, len(batch), 2_000):
                 rows = batch.iloc[at : at + 2_000]
-                if rows.empty:
-                    continue
-                vectors = np.stack(rows["vector"].to_numpy()).astype(np.float64)
-                ids, is_query = rows["id"].to_numpy(), rows["is_query"].to_numpy()
-                scaled = vectors / longest
-                extra = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))
-                queries = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-                for asks in (False, True):
-                    chosen = is_query == asks
-                    if not chosen.any():
-                        continue
-                    points = np.column_stack([queries, np.zeros(len(rows))] if asks else [scaled, extra])[chosen]
-                    cells = points @ directions / CELL_WIDTH + shifts
-                    corner = np.floor(cells).astype(np.int64)
-                    for table in range(TABLES):
-                        own = slice(table * PROJECTIONS, (table + 1) * PROJECTIONS)
-                        home = corner[:, None, own]
-                        visited = home + probe_order((cells - corner)[:, own], probes) if asks else home
-                        bucket = ((visited + 512) * 1024 ** np.arange(PROJECTIONS)).sum(axis=2)
-                        yield pd.DataFrame(
-                            {
-                                "id": np.repeat(ids[chosen], bucket.shape[1]),
-                                "is_query": asks,
-                                "table": table,
-                                "bucket": bucket.ravel(),
-                                "vector": list(np.repeat(vectors[chosen], bucket.shape[1], axis=0)),
-                            }
-                        )
+                for size, alike in rows.groupby(rows["vector"].map(len)):
+                    yield from entries(alike, size)
 
     return run
 
@@ -136,34 +140,37 @@ def nearest_neighbours(
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact
     inner product.  Ties go to the smaller id, and a row is not its own
-    neighbour.  Vectors that are null, zero, of another length than the longest
-    or have null or non-finite components take no part.
+    neighbour.  Vectors that are null, zero or have null or non-finite components
+    take no part.  Vectors with different numbers of components have no product,
+    so each number is searched by itself.
 
     Every row is indexed, except copies of a vector that already has more
     copies with smaller ids than neighbours are asked for: those can never be
     returned.  A query whose buckets hold fewer than ``neighbours`` rows is
     compared with all rows, in blocks.
     """
-    rows = usable_vectors(vectors, id_col, vector_col).withColumn("size", F.size("vector"))
+    rows = usable_vectors(vectors, id_col, vector_col)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    facts = rows.groupBy("size").agg(F.max(length).alias("longest")).orderBy(F.desc("size")).first()
-    dimension, longest = facts if facts else (1, 1.0)
-    rows = rows.where(F.col("size") == dimension).drop("size")
+    # One row per number of components, so never more rows than the longest vector has components.
+    sizes = rows.groupBy(F.size("vector").alias("size")).agg(F.max(length).alias("longest"))
+    longest = {row["size"]: row["longest"] for row in sizes.collect()}
     copies = Window.partitionBy("vector").orderBy("id")
     index = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= neighbours + 1).drop("copy")
     asked = rows.where(is_query)
     both = index.withColumn("is_query", F.lit(False)).union(asked.withColumn("is_query", F.lit(True)))
-    entries = stored(both.select("id", "is_query", "vector").mapInPandas(_hash_vectors(dimension, longest, probes, seed), _ENTRY), "vector-buckets")
+    hashed = both.select("id", "is_query", "vector").mapInPandas(_hash_vectors(longest, probes, seed), _ENTRY)
+    entries = stored(hashed, "vector-buckets")
     found = stored(_compare(entries, neighbours), "neighbours")
 
-    few = (
-        asked.join(found.groupBy(F.col("query_id").alias("id")).agg(F.count("*").alias("n")), "id", "left")
-        .where(F.coalesce("n", F.lit(0)) < neighbours)
-        .select("id", F.lit(True).alias("is_query"), F.lit(-1).alias("table"), F.lit(0).cast("long").alias("bucket"), "vector")
-    )
+    def in_one_bucket(some: DataFrame, asks: bool) -> DataFrame:
+        bucket = (-F.size("vector")).alias("table"), F.lit(0).cast("long").alias("bucket")
+        return some.select("id", F.lit(asks).alias("is_query"), *bucket, "vector")
+
+    answers = found.groupBy(F.col("query_id").alias("id")).agg(F.count("*").alias("n"))
+    few = asked.join(answers, "id", "left").where(F.coalesce("n", F.lit(0)) < neighbours)
     if not few.isEmpty():
-        everything = index.select("id", F.lit(False).alias("is_query"), F.lit(-1).alias("table"), F.lit(0).cast("long").alias("bucket"), "vector")
-        found = _best(found.drop("rank").union(_compare(few.union(everything), neighbours).drop("rank")), neighbours)
+        everything = _compare(in_one_bucket(few, True).union(in_one_bucket(index, False)), neighbours)
+        found = _best(found.drop("rank").union(everything.drop("rank")), neighbours)
     return found.select("query_id", "rank", "vec_id", "score")
 
 

@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 from touchline.llm.tokens import text_encoder
 
 BLOCK_TOKENS = 1_000_000
+#: Ids below this are counted in an array, others by sorting.
+COUNTED_IDS = 1 << 22
 END_ID = 0
 
 _BLOCK = (
     "file int, block int, tokens_before long, n_block_tokens long, "
     "doc_ids array<long>, n_tokens array<int>, ranked_ids array<int>, control binary, data binary"
 )
-_DOCUMENT = "file int, doc_id long, start_in_file long, n_tokens long, tokens binary"
+_DOCUMENT = "doc_id long, start long, n_tokens long, tokens binary"
 
 #: Byte counts of the four tokens that a control byte describes.
 _COUNTS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) % 4 + 1
@@ -37,11 +39,18 @@ _COUNTS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) % 4 + 1
 
 def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, bytes, bytes]:
     """``(ranked_ids, control, data)`` of an array of ids."""
-    distinct, inverse, uses = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-uses, kind="stable")
-    rank_of = np.empty(len(order), dtype=np.uint32)
-    rank_of[order] = np.arange(len(order))
-    ranks = rank_of[inverse]
+    if len(ids) and int(ids.max()) < COUNTED_IDS:
+        uses, places = np.bincount(ids), ids
+        distinct = np.flatnonzero(uses).astype(ids.dtype)
+        order = np.argsort(-uses[distinct], kind="stable")
+        rank_of = np.empty(len(uses), dtype=np.uint32)
+        rank_of[distinct[order]] = np.arange(len(order))
+    else:
+        distinct, places, uses = np.unique(ids, return_inverse=True, return_counts=True)
+        order = np.argsort(-uses, kind="stable")
+        rank_of = np.empty(len(order), dtype=np.uint32)
+        rank_of[order] = np.arange(len(order))
+    ranks = rank_of[places]
     extra = (ranks >= 1 << 8).astype(np.uint8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)
     slots = np.zeros(-(-len(ids) // 4) * 4, dtype=np.uint8)
     slots[: len(ids)] = extra
@@ -145,13 +154,12 @@ def _decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             buffers = [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.full(len(counts), row["file"].as_py(), dtype=np.int32)),
                     row["doc_ids"].values,
-                    pa.array(ends[:-1] + row["tokens_before"].as_py()),
+                    pa.array(ends[:-1] + row["tokens_before"].as_py() + row["file_start"].as_py()),
                     pa.array(counts),
                     pa.BinaryArray.from_buffers(pa.binary(), len(counts), buffers),
                 ],
-                names=["file", "doc_id", "start_in_file", "n_tokens", "tokens"],
+                names=["doc_id", "start", "n_tokens", "tokens"],
             )
 
 
@@ -166,8 +174,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     sizes = blocks.groupBy("file").agg(F.sum("n_block_tokens").alias("size"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("file_start"))
-    return (
-        blocks.mapInArrow(_decode_blocks, _DOCUMENT)
-        .join(starts, "file")
-        .select("doc_id", (F.col("file_start") + F.col("start_in_file")).alias("start"), "n_tokens", "tokens")
-    )
+    # Encoded blocks are joined, so that decoded tokens need no shuffle.
+    return blocks.join(starts, "file").mapInArrow(_decode_blocks, _DOCUMENT)

@@ -3,8 +3,8 @@
 Byte-level vocabularies cut a text before every space that starts a word, so a
 word's ids do not depend on its neighbours.  Each distinct word is therefore
 encoded once and then looked up, which gives the library's own ids in a
-fraction of its time.  Other vocabularies, and texts whose runs of white space
-hold inner spaces, are encoded whole.
+fraction of its time.  Other vocabularies, texts whose runs of white space
+hold inner spaces and texts that spell out a special token are encoded whole.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -66,7 +67,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         settings = json.loads(self._tokenizer.to_str())
         split = settings.get("pre_tokenizer") or {}
         self._by_word = (
@@ -76,6 +76,7 @@ class TextEncoder:
             and not split.get("add_prefix_space")
             and settings["model"]["type"] == "BPE"
         )
+        self._special = [token["content"] for token in settings.get("added_tokens") or []]
         self._letters = _byte_letters()
         self._punctuation = {p: self._whole([p])[0] for p in ".,"}
         self._forget()
@@ -88,7 +89,10 @@ class TextEncoder:
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _letter_ids(self, word: str) -> list[int]:
+    def _letter_ids(self, word: str) -> Iterable[int]:
+        known = self._numbers.get(word, len(self._ends))
+        if known < len(self._ends) - 1:
+            return self._ids[self._ends[known] : self._ends[known + 1]]
         spelled = (" " + word).encode().decode("latin-1").translate(self._letters)
         return [token.id for token in self._tokenizer.model.tokenize(spelled)]
 
@@ -108,7 +112,7 @@ class TextEncoder:
             self._ends.append(len(self._ids))
 
     def _needs_whole(self, text: str) -> bool:
-        if not self._by_word:
+        if not self._by_word or any(token in text for token in self._special):
             return True
         doubled = any(pair in text for pair in _SPACE_AFTER_SPACE) or text.endswith(" ")
         if not doubled and not text.isascii():
