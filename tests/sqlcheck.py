@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["match_sides", "appearances", "appearance_updates", "match_uploads", "player_uploads"]
+TABLES = ["match_sides", "appearances", "appearance_updates", "match_uploads", "player_uploads", "suspension_rules"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -17,14 +17,18 @@ from touchline.plans import (
     batch,
     charts,
     current,
+    impact,
     matches,
     models,
     player_stats,
     players,
     quality,
     referees,
+    restatements,
     standings,
+    suspensions,
     teams,
+    title_odds,
 )
 from touchline.sources import uploads
 from touchline.tables import (
@@ -33,6 +37,7 @@ from touchline.tables import (
     MATCH_SIDES,
     MATCH_UPLOADS,
     PLAYER_UPLOADS,
+    SUSPENSION_RULES,
     read_table,
 )
 from touchline.workspace import fresh_folder
@@ -573,3 +578,39 @@ def referee_team_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
 def player_discipline_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each player's runs of consecutive played matches with a card, and matches since the last card."""
     return player_stats.player_discipline_streaks(_players(spark, tables_dir))
+
+
+def player_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's effect on goal difference per ninety minutes, apart from team-mates and opponents."""
+    return impact.player_impact(_matches(spark, tables_dir), _players(spark, tables_dir))
+
+
+def season_title_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each team was to win its competition-season, judged by the chances of every match."""
+    return title_odds.season_title_odds(_matches(spark, tables_dir))
+
+
+def suspension_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players whose yellow cards reach a suspension threshold, and the match at which they did."""
+    return suspensions.suspension_watch(_players(spark, tables_dir), read_table(spark, tables_dir, SUSPENSION_RULES))
+
+
+def appearance_history(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Every version of each appearance with its period of validity, added to a stored history."""
+    path = table_path or fresh_folder(spark, "appearance-history")
+    updates = read_table(spark, tables_dir, APPEARANCE_UPDATES)
+    restatements.record_versions(spark, path, _players(spark, tables_dir), updates)
+    return restatements.read_history(spark, path)
+
+
+def season_restatements(spark: SparkSession, tables_dir: str, totals_path: str | None = None) -> DataFrame:
+    """Published season totals that the correction feed changes; the stored totals are brought up to date.
+
+    Without ``totals_path`` totals of the latest appearances are stored first.
+    """
+    latest = quality.latest_appearances(_players(spark, tables_dir))
+    path = totals_path or fresh_folder(spark, "season-totals")
+    if totals_path is None:
+        restatements.write_totals(restatements.season_totals(latest), path)
+    corrected = current.merged_rows(latest, read_table(spark, tables_dir, APPEARANCE_UPDATES))
+    return restatements.restate_totals(spark, path, corrected)

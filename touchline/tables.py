@@ -2,7 +2,7 @@
 
 Tables are Parquet, one folder or file per table under a tables directory,
 named ``match_sides``, ``appearances``, ``appearance_updates``,
-``match_uploads`` and ``player_uploads``.  Reading is lazy: Spark prunes
+``match_uploads``, ``player_uploads`` and ``suspension_rules``.  Reading is lazy: Spark prunes
 columns and pushes filters into the Parquet scan of whatever report uses
 the DataFrame.
 """
@@ -16,6 +16,7 @@ APPEARANCES = "appearances"
 APPEARANCE_UPDATES = "appearance_updates"
 MATCH_UPLOADS = "match_uploads"
 PLAYER_UPLOADS = "player_uploads"
+SUSPENSION_RULES = "suspension_rules"
 
 
 def table_path(tables_dir: str, name: str) -> str:
