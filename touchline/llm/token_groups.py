@@ -11,8 +11,9 @@ The join is exact.  Two bounds keep it away from most of the table:
 
 - a document whose tokens occur hardly anywhere else is similar to none.  That
   is first tried on a part of its tokens, then on all of them;
-- two similar documents share one of their first few tokens, in any fixed
-  order, so a document visits only the groups in which those occur.
+- two similar documents share several of their first tokens, in any fixed
+  order, so a document visits only the groups that have enough of those.
+  Common tokens come last in that order.
 """
 
 from __future__ import annotations
@@ -34,13 +35,15 @@ SIMILARITY_PERCENT = 80
 #: Of the tokens that two similar documents must share, the part looked for in the first bound.
 FIRST_PART = 10
 #: Orders in which a document's first token decides whom it may be grouped with.
-GROUPINGS = 4
+GROUPINGS = 2
+#: The most common tokens, at most this many, come last in the order of tokens.
+COMMON_TOKENS = 200_000
 #: Tokens of a group's members together, and documents that visit a group in one task.
 GROUP_TOKENS = 500_000
 GROUP_VISITS = 5_000
 
 
-def _least_shared(sizes: np.ndarray, percent: int) -> np.ndarray:
+def _least_shared(sizes: np.ndarray | int, percent: int) -> np.ndarray | int:
     """The tokens that a document of this size shares with a similar one, at least."""
     return -(-sizes * percent // 100)
 
@@ -173,21 +176,52 @@ def _grouped(sets: DataFrame, percent: int) -> DataFrame:
     return _links(visits, members, sets, percent)
 
 
+def _common_tokens(sets: DataFrame) -> np.ndarray:
+    """The tokens that make up more than one in :data:`COMMON_TOKENS` of all, of which there can be no more than that."""
+    holders = sets.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("holders"))
+    total = sets.agg(F.sum(F.size("tokens"))).first()[0] or 0
+    found = holders.where(F.col("holders") > max(1, total // COMMON_TOKENS)).select("token").toArrow()
+    return np.sort(found.column("token").to_numpy())
+
+
+def _first_tokens(common: np.ndarray, percent: int) -> Callable:
+    def first(tokens: np.ndarray) -> np.ndarray:
+        taken = len(tokens) - _least_shared(len(tokens), percent) + int(_first_part(len(tokens)))
+        place = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
+        last = common[place] == tokens if len(common) else np.zeros(len(tokens), dtype=bool)
+        return np.concatenate([tokens[~last], tokens[last]])[:taken]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            chosen = [first(tokens) for tokens in batch["tokens"]]
+            size = batch["tokens"].map(len)
+            rows = batch.drop(columns="tokens").assign(size=size, needed=_first_part(_least_shared(size.to_numpy(), percent)))
+            yield rows.loc[batch.index.repeat([len(c) for c in chosen])].assign(token=np.concatenate(chosen))
+
+    return run
+
+
 def _across_groups(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Links between documents of different groups."""
     placed = sets.join(components.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     blocks = placed.groupBy("component").agg(F.ceil(F.sum(F.size("tokens")) / GROUP_TOKENS).alias("blocks"))
     members = placed.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
-    size = F.size("tokens")
-    some = F.slice("tokens", F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)
-    entries = stored(members.select("key", "component", "block", F.explode(some).alias("token")), "first-tokens")
-    matrix = entries.select("token", "component", "block").distinct()
+    first = _first_tokens(_common_tokens(sets), percent)
+    schema = "key long, component long, block int, size long, needed long, token long"
+    entries = stored(members.select("key", "component", "block", "tokens").mapInPandas(first, schema), "first-tokens")
+    sizes = F.min("size").alias("smallest"), F.max("size").alias("largest")
+    matrix = entries.groupBy("token", "component", "block").agg(*sizes)
     visits = (
-        entries.select("key", "token", F.col("component").alias("own"))
+        entries.select("key", "token", "size", "needed", F.col("component").alias("own"))
         .join(matrix, "token")
         .where("component < own")
+        .where((F.col("largest") * 100 >= F.col("size") * percent) & (F.col("smallest") * percent <= F.col("size") * 100))
+        .groupBy("key", "component", "block", "needed")
+        .agg(F.count("*").alias("met"))
+        .where("met >= needed")
         .select("key", "component", "block")
-        .distinct()
     )
     return _links(stored(visits, "visits"), members.select("key", "component", "block"), sets, percent)
 

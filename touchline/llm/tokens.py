@@ -13,14 +13,14 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterable
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-#: Distinct words remembered by one Python worker before it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Distinct words that one Python worker remembers before it drops the rarest half.
+REMEMBERED_WORDS = 600_000
 
 _SPACE_AFTER_SPACE = ("  ", "\n ", "\t ", "\r ", "\v ", "\f ")
 _INNER_SPACE = re.compile(r"\s \s|\s $")
@@ -43,10 +43,6 @@ def _byte_letters() -> dict[int, str]:
     return letters | {b: chr(256 + k) for k, b in enumerate(others)}
 
 
-def _simple_letters(word: str) -> bool:
-    return word.isalpha() and (word.isascii() or max(word) < "԰")
-
-
 class _WordNumbers(dict):
     """Numbers words in order of appearance and lists the new ones."""
 
@@ -78,38 +74,63 @@ class TextEncoder:
         )
         self._special = [token["content"] for token in settings.get("added_tokens") or []]
         self._letters = _byte_letters()
+        self._space = self._letters[ord(" ")]
         self._punctuation = {p: self._whole([p])[0] for p in ".,"}
-        self._forget()
-
-    def _forget(self) -> None:
+        self._line_end = self._whole(["\n"])[0]
         self._numbers = _WordNumbers()
+        self._uses = np.zeros(0, dtype=np.int64)
         self._ids = array("I")
         self._ends = array("q", [0])
 
+    def _forget_rare_words(self) -> None:
+        """Keep the most used half of the words that fit."""
+        kept = np.sort(np.argsort(-self._uses, kind="stable")[: REMEMBERED_WORDS // 2])
+        words, old_ids, old_ends = list(self._numbers), self._ids, self._ends
+        self._numbers = _WordNumbers()
+        self._numbers.update((words[k], number) for number, k in enumerate(kept))
+        self._uses = self._uses[kept] // 2
+        found = [old_ids[old_ends[k] : old_ends[k + 1]] for k in kept]
+        self._ids = array("I", chain.from_iterable(found))
+        self._ends = array("q", accumulate(map(len, found), initial=0))
+
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _letter_ids(self, word: str) -> Iterable[int]:
-        known = self._numbers.get(word, len(self._ends))
-        if known < len(self._ends) - 1:
-            return self._ids[self._ends[known] : self._ends[known + 1]]
-        spelled = (" " + word).encode().decode("latin-1").translate(self._letters)
-        return [token.id for token in self._tokenizer.model.tokenize(spelled)]
+    def _part_ids(self, part: str, lead: str) -> list[int] | None:
+        """The ids of letters with at most one full stop or comma after them, None for other parts."""
+        end = self._punctuation.get(part[-1:])
+        stem = part[:-1] if end else part
+        if not stem.isalpha():
+            return None
+        if stem.isascii():
+            stem = lead + stem
+        elif max(stem) < "԰":
+            stem = lead + stem.encode().decode("latin-1").translate(self._letters)
+        else:
+            return None
+        ids = [token.id for token in self._tokenizer.model.tokenize(stem)]
+        return ids + end if end else ids
+
+    def _word_ids(self, word: str) -> list[int] | None:
+        if "\n" not in word:
+            return self._part_ids(word, self._space)
+        first, *lines = word.split("\n")
+        ids = self._part_ids(first, self._space)
+        for line in lines:
+            more = self._part_ids(line, "")
+            if ids is None or more is None:
+                return None
+            ids += self._line_end + more
+        return ids
 
     def _learn(self) -> None:
         new, self._numbers.new = self._numbers.new, []
-        mixed = [w for w in new if not _simple_letters(w) and not (w[-1:] in self._punctuation and _simple_letters(w[:-1]))]
-        mixed_ids = iter(self._whole([" " + w for w in mixed]))
-        others = set(mixed)
-        for word in new:
-            if word in others:
-                self._ids.extend(next(mixed_ids))
-            elif word[-1] in self._punctuation:
-                self._ids.extend(self._letter_ids(word[:-1]))
-                self._ids.extend(self._punctuation[word[-1]])
-            else:
-                self._ids.extend(self._letter_ids(word))
-            self._ends.append(len(self._ids))
+        found = [self._word_ids(word) for word in new]
+        others = [k for k, ids in enumerate(found) if ids is None]
+        for k, ids in zip(others, self._whole([" " + new[k] for k in others])):
+            found[k] = ids
+        self._ids.extend(chain.from_iterable(found))
+        self._ends.extend(accumulate(map(len, found), initial=self._ends.pop()))
 
     def _needs_whole(self, text: str) -> bool:
         if not self._by_word or any(token in text for token in self._special):
@@ -135,6 +156,9 @@ class TextEncoder:
             pieces[k] = len(rest)
         numbers = np.fromiter(map(self._numbers.__getitem__, words), dtype=np.int64, count=len(words))
         self._learn()
+        uses = np.bincount(numbers, minlength=len(self._numbers))
+        uses[: len(self._uses)] += self._uses
+        self._uses = uses
         ends = np.frombuffer(self._ends, dtype=np.int64)
         known = np.frombuffer(self._ids, dtype=np.uint32)
         sizes = (ends[1:] - ends[:-1])[numbers] if len(words) else np.zeros(0, np.int64)
@@ -143,7 +167,7 @@ class TextEncoder:
         rest_ids = known[np.repeat(ends[numbers], sizes) + steps] if total else np.zeros(0, np.uint32)
         del ends, known
         if len(self._numbers) > REMEMBERED_WORDS:
-            self._forget()
+            self._forget_rare_words()
 
         word_ends = np.concatenate([[0], np.cumsum(sizes)])
         rest_ends = word_ends[np.cumsum(pieces)] if len(texts) else np.zeros(0, np.int64)
