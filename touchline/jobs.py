@@ -22,6 +22,7 @@ from touchline.plans import (
     models,
     player_stats,
     players,
+    publishing,
     quality,
     referees,
     restatements,
@@ -241,17 +242,8 @@ def player_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(rejects_path)
 
 
-def batch_parameters(
-    players_df: DataFrame, team: str, opponent: str | None, player: str | None, first: int, last: int
-) -> batch.BatchParameters:
-    """Arguments of the parameterised reports.
-
-    ``opponent`` defaults to ``team``, and ``player`` to the team's most regular one, which costs a
-    pass over the player table.
-    """
-    if player is None:
-        row = players.regular_player(players_df, team).first()
-        player = row["player"] if row else ""
+def batch_parameters(team: str, opponent: str | None, player: str | None, first: int, last: int) -> batch.BatchParameters:
+    """Arguments of the parameterised reports; ``opponent`` defaults to ``team``."""
     return batch.BatchParameters(
         team=team, opponent=team if opponent is None else opponent, player=player,
         first_gameweek=first, last_gameweek=last,
@@ -264,9 +256,8 @@ def report_batch(
 ) -> DataFrame:
     """Run and save all twelve reports into a new folder; one row per report with its row count."""
     out = out_dir or fresh_folder(spark, "report-batch")
-    players_df = _players(spark, tables_dir)
-    params = batch_parameters(players_df, team, opponent, player, first, last)
-    return batch.run_report_batch(spark, _matches(spark, tables_dir), players_df, out, params)
+    params = batch_parameters(team, opponent, player, first, last)
+    return batch.run_report_batch(spark, _matches(spark, tables_dir), _players(spark, tables_dir), out, params)
 
 
 def resume_report_batch(
@@ -274,9 +265,8 @@ def resume_report_batch(
     opponent: str | None = None, player: str | None = None, first: int = FIRST_GAMEWEEK, last: int = LAST_GAMEWEEK,
 ) -> DataFrame:
     """Complete a report batch in ``out_dir`` that an earlier run with the same arguments left unfinished."""
-    players_df = _players(spark, tables_dir)
-    params = batch_parameters(players_df, team, opponent, player, first, last)
-    return batch.run_report_batch(spark, _matches(spark, tables_dir), players_df, out_dir, params, resume=True)
+    params = batch_parameters(team, opponent, player, first, last)
+    return batch.run_report_batch(spark, _matches(spark, tables_dir), _players(spark, tables_dir), out_dir, params, resume=True)
 
 
 def export_report_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -312,7 +302,7 @@ def uploads_to_reports(
     if team is None:
         chosen = batch.choose_team(matches_df, FEATURED_TEAM).first()
         team = chosen["team"] if chosen else FEATURED_TEAM
-    params = batch_parameters(players_df, team, opponent, player, first, last)
+    params = batch_parameters(team, opponent, player, first, last)
     return batch.run_report_batch(spark, matches_df, players_df, f"{out}/reports", params)
 
 
@@ -614,3 +604,30 @@ def season_restatements(spark: SparkSession, tables_dir: str, totals_path: str |
         restatements.write_totals(restatements.season_totals(latest), path)
     corrected = current.merged_rows(latest, read_table(spark, tables_dir, APPEARANCE_UPDATES))
     return restatements.restate_totals(spark, path, corrected)
+
+
+def match_master(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One complete record per match, stored beside the team rows whose opponent is unknown."""
+    out = out_dir or fresh_folder(spark, "match-master")
+    rows = publishing.team_rows_with_opponents(_matches(spark, tables_dir), _players(spark, tables_dir))
+    placed = publishing.has_place(rows)
+    current.write_table(rows.where(~placed).drop("opponent"), f"{out}/quarantine")
+    current.write_table(publishing.match_master(rows.where(placed)), f"{out}/matches")
+    return spark.read.parquet(f"{out}/matches")
+
+
+def publish_match_uploads(
+    spark: SparkSession, tables_dir: str, table_path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    """The delivered match rows together with those of uploaded files, stored without repeats."""
+    path = table_path or fresh_folder(spark, "published-matches")
+    rows, rejects = publishing.uploaded_match_rows(read_table(spark, tables_dir, MATCH_UPLOADS))
+    publishing.publish_match_uploads(spark, path, _matches(spark, tables_dir), rows)
+    rejects.write.mode("overwrite").parquet(quarantine_path or fresh_folder(spark, "published-rejects"))
+    return spark.read.parquet(path)
+
+
+def club_report_packs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every club's fixtures, squad, matches below expected goals and cards against it, each saved as CSV."""
+    out = out_dir or fresh_folder(spark, "club-reports")
+    return publishing.write_club_packs(_matches(spark, tables_dir), _players(spark, tables_dir), out)

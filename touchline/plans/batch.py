@@ -12,7 +12,7 @@ uninterrupted run writes.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -68,11 +68,11 @@ REFEREE_CARDS_SCHEMA = [("referee", "string"), ("cards", "bigint")]
 
 @dataclass(frozen=True)
 class BatchParameters:
-    """Arguments of the parameterised reports."""
+    """Arguments of the parameterised reports; without ``player``, the team's most regular one is taken."""
 
     team: str
     opponent: str
-    player: str
+    player: str | None = None
     first_gameweek: int = 1
     last_gameweek: int = 17
 
@@ -129,6 +129,9 @@ def run_report_batch(
         # Materialise both inputs once, so concurrent report jobs share the cache.
         matches.count()
         players.count()
+        if params.player is None:
+            regular = player_reports.regular_player(players, params.team).first()
+            params = replace(params, player=regular["player"] if regular else "")
         reports = batch_reports(matches, players, params)
 
         def save(name: str) -> int:
