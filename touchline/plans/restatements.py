@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.dedupe import drop_appearance_copies
-from touchline.plans.current import APPEARANCE_COLUMNS, KEY, MERGE_APPEARANCE_UPDATES_SQL
+from touchline.plans.current import APPEARANCE_COLUMNS, APPEARANCE_SCHEMA, KEY, MERGE_APPEARANCE_UPDATES_SQL
 from touchline.plans.quality import LATEST_APPEARANCES_SQL
 from touchline.workspace import ensure_checkpoint_dir, path_exists
 
 _VALUES = [c for c in APPEARANCE_COLUMNS if c not in KEY and c != "loaded_at"]
 HISTORY_COLUMNS = [*KEY, "valid_from", "valid_to", *_VALUES]
+_HISTORY = f"{APPEARANCE_SCHEMA}, valid_from timestamp, valid_to timestamp, removed boolean, corrected boolean"
 FIGURES = ["listed", "played", "minutes", "goals", "assists", "yellows", "reds"]
 _TOTALS = "player_id bigint, " + ", ".join(f"{f} bigint" for f in FIGURES) + ", season string"
 
@@ -51,7 +52,7 @@ def record_versions(spark: SparkSession, path: str, appearances: DataFrame, upda
     month = F.date_format("kickoff", "yyyy-MM")
     new = versions(appearances, updates).withColumn("month", month)
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).withColumn("month", month)
+        stored = spark.read.schema(_HISTORY).parquet(path).drop("loaded_at").withColumn("month", month)
         instant = [*KEY, "valid_from", "corrected"]
         # A correction that lost its instant to a delivered row stays out, and a delivered row replaces one.
         known = stored.select(*instant).union(stored.where(~F.col("corrected")).select(*KEY, "valid_from", F.lit(True)))
@@ -65,7 +66,7 @@ def record_versions(spark: SparkSession, path: str, appearances: DataFrame, upda
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """Every version in the history table with its period; deletions only end the version before them."""
-    return spark.read.parquet(path).where(~F.col("removed")).select(*HISTORY_COLUMNS)
+    return spark.read.schema(_HISTORY).parquet(path).where(~F.col("removed")).select(*HISTORY_COLUMNS)
 
 
 def season_totals(rows: DataFrame) -> DataFrame:
