@@ -80,7 +80,9 @@ def test_components_follow_long_chains(spark):
 
 @pytest.mark.parametrize("index_bytes", [1_000_000, 200])
 def test_repeated_passages_match_a_search_for_every_string(docs, empty, texts, index_bytes):
-    found = {r.doc: r for r in repeated_passages.repeated_passages(docs, index_bytes=index_bytes).collect()}
+    judged = repeated_passages.repeated_passages(docs, index_bytes=index_bytes).collect()
+    assert len(judged) == len(texts)
+    found = {r.doc_id: r.lost for r in judged if r.lost}
     seen: set[bytes] = set()
     for k, text in enumerate(texts):
         data = (text or "").encode()
@@ -98,6 +100,17 @@ def test_repeated_passages_match_a_search_for_every_string(docs, empty, texts, i
     assert repeated_passages.repeated_passages(empty).count() == 0
 
 
+def test_rows_with_one_id_each_lose_their_own_passages(spark):
+    rng = random.Random(8)
+    shared, long, short = sentence(rng, 40), sentence(rng, 400), sentence(rng, 15)
+    texts = [(1, shared), (2, f"{long} {shared}"), (2, f"{shared} {short}"), (2, f"{shared} {short}"), (2, None), (None, shared), (3, short)]
+    docs = spark.createDataFrame([(k, t, "x") for k, t in texts], "doc_id long, text string, lost string")
+    found = Counter((r.doc_id, r.text, bytes(r.lost.kept_text).decode() if r.lost else None) for r in repeated_passages.repeated_passages(docs).collect())
+    left = {texts[1]: long + " ", texts[2]: " " + short, texts[6]: ""}
+    # The blank beside the shared passage belongs to no repeated string, unless another row holds it too.
+    assert found == Counter((*row, left.get(row)) for row in texts)
+
+
 def figures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = Counter(zip(words, words[1:], words[2:]))
@@ -295,3 +308,53 @@ def test_pipeline_judges_each_row_by_its_own_text(spark):
     rows += [(8, None, "en", None, 0), (9, good[2], "en", None, 0)]
     left = corpus_pipeline.drop_poor_documents(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert sorted(r.text for r in left.collect()) == sorted(good)
+
+
+def test_pipeline_tells_rows_with_one_id_apart(spark):
+    import corpus_pipeline
+
+    rng = random.Random(9)
+    a, b, c, d = (sentence(rng, 90) for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (2, b), (None, c), (None, c), (None, a), (3, d), (3, None)]
+    docs = spark.createDataFrame([(k, t, "en", "a", 0, "x", "y") for k, t in rows], SCHEMA + ", key string, lost string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.dtypes == docs.dtypes
+    expected = Counter([(1, a), (2, b), (None, c), (3, d), (3, None)])
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == expected
+    cut = corpus_pipeline.cut_repeated_passages(spark, left, "")
+    assert cut.dtypes == docs.dtypes
+    assert Counter((r.doc_id, r.text) for r in cut.collect()) == expected
+
+
+def test_pipeline_packs_the_documents_it_should(spark, scratch_dir):
+    import corpus_pipeline
+
+    rng = random.Random(10)
+    good = [sentence(rng, 150) for _ in range(60)]
+    shared = sentence(rng, 60)
+    rows = [(k, text) for k, text in enumerate(good)]
+    rows += [(100, good[0]), (101, good[1] + " end"), (102, "too short"), (103, None), (200, f"{good[2]} {shared}")]
+    rows += [(7, sentence(rng, 150)), (None, sentence(rng, 150)), (201, f"{shared} {sentence(rng, 120)}")]
+    docs = spark.createDataFrame([(k, t, "en", "ab"[n % 2], len(t or "")) for n, (k, t) in enumerate(rows)], SCHEMA)
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    packed = corpus_pipeline.run(spark, scratch_dir).collect()
+    tokenizer = Tokenizer.from_file(vocabulary_path())
+    own = {k: {t for i, t in rows if i == k} for k, _ in rows}
+    own[201] = {rows[-1][1].removeprefix(shared)}
+    seen = {r.doc_id for r in packed}
+    assert len(seen) > 30 and not seen & {100, 101, 102, 103}
+    assert all(tokenizer.decode(np.frombuffer(r.tokens, "<u4")[:-1].tolist()) in own[r.doc_id] for r in packed if r.doc_id != 200)
+    filled = {}
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == filled.get(r.sequence_id, 0)
+        filled[r.sequence_id] = r.offset + r.length
+    assert max(filled.values()) <= 1024
+
+
+def test_high_repetition_rates(spark):
+    rates = spark.createDataFrame([("a", 50_000.0), ("b", 2.0), ("c", 0.0), (None, 1.0)], "source string, rate double")
+    steps = {r.source: np.array(r.steps) for r in mixing.poisson_steps(rates).collect()}
+    assert set(steps) == {"a", "b", None}
+    assert np.allclose(steps["b"][:3], np.exp(-2) * np.array([1, 3, 5]))
+    assert all(abs(s[-1] - 1) < 1e-9 and (np.diff(s) >= 0).all() for s in steps.values())
+    assert abs(np.searchsorted(steps["a"], 0.5) - 50_000) <= 1

@@ -11,32 +11,31 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Exponent of a source's share of the text in its default weight; below 1 it favours small sources.
 TEMPERING = 0.7
 
 
-def poisson_steps(rate: Column) -> Column:
-    """Cumulative Poisson probabilities of 0, 1, 2 ... until nothing measurable is left.
+def poisson_steps(rates: DataFrame) -> DataFrame:
+    """``(source, steps)``: cumulative Poisson probabilities of 0, 1, 2 ... until nothing measurable is left.
 
-    Terms are kept as logarithms, so large rates do not underflow.
+    Terms are kept as logarithms, so large rates do not underflow.  Sources
+    whose rate is missing or zero have no steps.
     """
-    last = F.ceil(rate + 12 * F.sqrt(rate) + 40).cast("int")
-    start = F.struct(
-        (-rate).alias("log_term"), F.exp(-rate).alias("total"), F.array(F.exp(-rate)).alias("steps")
+    rate = F.col("rate")
+    last = F.ceil(rate + 12 * F.sqrt(rate) + 40)
+    so_far = Window.partitionBy("source").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rates.where(rate > 0)
+        .select("source", "rate", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("k"))
+        .withColumn("log_term", F.sum(F.when(F.col("k") == 0, -rate).otherwise(F.log(rate / F.col("k")))).over(so_far))
+        .withColumn("total", F.sum(F.exp("log_term")).over(so_far))
+        .groupBy("source")
+        .agg(F.transform(F.array_sort(F.collect_list(F.struct("k", "total"))), lambda s: s["total"]).alias("steps"))
     )
 
-    def add(state: Column, k: Column) -> Column:
-        log_term = state["log_term"] + F.log(rate / k)
-        total = state["total"] + F.exp(log_term)
-        return F.struct(
-            log_term.alias("log_term"), total.alias("total"), F.concat(state["steps"], F.array(total)).alias("steps")
-        )
-
-    return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), last), start, add, lambda s: s["steps"]))
-
 
 def _uniform(*columns: Column) -> Column:
     """A hash of the columns as a number from 0 up to, but not including, 1."""
@@ -89,9 +88,7 @@ def mix_sources(
         F.col(source_col).alias("row_source"),
         F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("key"),
     )
-    steps = repetition_rates(docs, source_col, text_col, weights, epochs).select(
-        "source", poisson_steps(F.col("rate")).alias("steps")
-    )
+    steps = poisson_steps(repetition_rates(docs, source_col, text_col, weights, epochs))
     place = _uniform(F.col("key"), F.lit("times"))
     return (
         keyed.join(steps, F.col("row_source").eqNullSafe(F.col("source")))

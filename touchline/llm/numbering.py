@@ -1,4 +1,4 @@
-"""Positions of rows within their groups, without bringing a group into one task."""
+"""Telling rows apart: their positions within groups, and the ids that several rows share."""
 
 from __future__ import annotations
 
@@ -33,3 +33,13 @@ def numbered(rows: DataFrame, group: str, order: list[str | Column], label: str)
         .withColumn("position", F.col("row") + F.col("shift"))
         .select(*rows.columns, "position", "total")
     )
+
+
+def repeated_ids(docs: DataFrame, id_col: str) -> DataFrame:
+    """The ids that more than one row carries, as one stored column ``repeated``.
+
+    Few ids repeat as a rule.  Spark knows the size of the stored table and only
+    broadcasts it if it is small.
+    """
+    ids = docs.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("repeated")).count()
+    return stored(ids.where("count > 1").select("repeated"), "repeated-ids")

@@ -65,18 +65,14 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document loses to passages of 50 bytes or more that smaller documents also hold."""
-    docs = read_table(spark, tables_dir, DOCUMENTS)
-    lost = repeated_passages.repeated_passages(docs).select(
-        "doc", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256")
-    )
+    docs = read_table(spark, tables_dir, DOCUMENTS).select("doc_id", "text")
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    whole = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("sha256"))
-    return whole.join(lost, F.col("doc_id") == F.col("doc"), "left").select(
+    return repeated_passages.repeated_passages(docs).select(
         "doc_id",
-        "n_bytes",
-        F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
-        F.coalesce("kept_sha256", "sha256").alias("kept_sha256"),
+        F.octet_length(text).cast("long").alias("n_bytes"),
+        F.coalesce("lost.n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("lost.n_spans", F.lit(0)).alias("n_spans"),
+        F.sha2(F.coalesce("lost.kept_text", text), 256).alias("kept_sha256"),
     )
 
 

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm import text_hashing as th
+from touchline.llm.numbering import repeated_ids
 from touchline.llm.storage import discard, stored
 
 LENGTH = 50
@@ -40,7 +41,8 @@ INDEX_BYTES = 1_000_000
 
 _SEPARATOR = 0xFF  # never occurs in UTF-8
 _SPAN = np.int64(1 << 31)
-_RUN = "doc long, key long, span long"
+_RUN = "doc long, variant long, key long, span long"
+_LOST = "n_removed long, n_spans long, kept_text binary"
 
 
 def key_runs(text: th.TextSlice, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -69,11 +71,12 @@ def key_runs(text: th.TextSlice, length: int) -> tuple[np.ndarray, np.ndarray, n
 def _find_keys(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for part in th.text_slices(batch.column(1)):
+            docs, variants = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+            for part in th.text_slices(batch.column(2)):
                 row, key, start, count = key_runs(part, length)
-                columns = [ids[part.first_row + row], key, start * _SPAN + count]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc", "key", "span"])
+                row = part.first_row + row
+                columns = [docs[row], variants[row], key, start * _SPAN + count]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc", "variant", "key", "span"])
 
     return run
 
@@ -81,22 +84,23 @@ def _find_keys(length: int):
 def _cut_regions(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, places, starts, texts = [], [], [], []
-            for doc, text, runs in zip(batch.column(0), batch.column(1), batch.column(2)):
+            rows, places, starts, texts = [], [], [], []
+            for row, (text, runs) in enumerate(zip(batch.column(2), batch.column(3))):
                 place, span = (runs.values.field(k).to_numpy() for k in (0, 1))
-                order = np.argsort(span)
-                place, first, count = place[order], span[order] // _SPAN, span[order] % _SPAN
+                span, order = np.unique(span, return_index=True)  # equal rows bring equal runs
+                place, first, count = place[order], span // _SPAN, span % _SPAN
                 joined = (place[1:] == place[:-1]) & (first[1:] == first[:-1] + count[:-1])
                 opening = np.flatnonzero(np.concatenate([[True], ~joined]))
                 closing = np.append(opening[1:], len(span)) - 1
                 data = text.as_buffer()
                 for a, b in zip(opening, closing):
-                    docs.append(doc.as_py())
+                    rows.append(row)
                     places.append(int(place[a]))
                     starts.append(int(first[a]))
                     texts.append(data.slice(int(first[a]), int(first[b] + count[b] - 1 + length - first[a])).to_pybytes())
-            columns = [pa.array(docs, pa.int64()), pa.array(places, pa.int64()), pa.array(starts, pa.int64()), pa.array(texts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc", "place", "start", "region"])
+            owners = [batch.column(k).take(pa.array(rows, pa.int64())) for k in (0, 1)]
+            columns = [*owners, pa.array(places, pa.int64()), pa.array(starts, pa.int64()), pa.array(texts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc", "variant", "place", "start", "region"])
 
     return run
 
@@ -217,43 +221,51 @@ def _match(length: int, index_bytes: int):
 
 
 def _remove(length: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for doc, text, lists in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                spans = np.sort(lists.values.flatten().to_numpy())
-                first, reach = spans // _SPAN, spans // _SPAN + spans % _SPAN + length - 1
-                reach = np.maximum.accumulate(reach)
-                opening = np.flatnonzero(np.concatenate([[True], first[1:] > reach[:-1]]))
-                begins, ends = first[opening], reach[np.append(opening[1:], len(first)) - 1]
-                data = memoryview(text.as_buffer())
-                kept = [bytes(data[a:b]) for a, b in zip(np.append(0, ends), np.append(begins, len(data)))]
-                out.append((doc, int((ends - begins).sum()), len(begins), b"".join(kept)))
-            columns = list(zip(*out)) or [[], [], [], []]
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc", "n_removed", "n_spans", "kept_text"]
-            )
-
-    return run
+    """A function of text and spans that takes the spans out; null where there are none."""
+
+    def remove(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        out = []
+        for text, found in zip(texts, lists):
+            if not found.is_valid:
+                out.append(None)
+                continue
+            spans = np.sort(found.values.flatten().to_numpy())
+            first, reach = spans // _SPAN, spans // _SPAN + spans % _SPAN + length - 1
+            reach = np.maximum.accumulate(reach)
+            opening = np.flatnonzero(np.concatenate([[True], first[1:] > reach[:-1]]))
+            begins, ends = first[opening], reach[np.append(opening[1:], len(first)) - 1]
+            data = memoryview(text.as_buffer())
+            kept = [bytes(data[a:b]) for a, b in zip(np.append(0, ends), np.append(begins, len(data)))]
+            out.append({"n_removed": int((ends - begins).sum()), "n_spans": len(begins), "kept_text": b"".join(kept)})
+        return pa.array(out, pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_text", pa.binary())]))
+
+    return F.arrow_udf(remove, _LOST)
 
 
 def repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, index_bytes: int = INDEX_BYTES
 ) -> DataFrame:
-    """The documents that lose bytes: ``doc``, ``n_removed``, ``n_spans`` and ``kept_text`` (binary).
+    """``docs`` with a struct ``lost``: ``n_removed``, ``n_spans`` and ``kept_text`` (binary).
 
     Texts are taken as UTF-8 bytes and judged as they came in, not on what is
     left of smaller documents.  ``n_spans`` counts the maximal removed runs.
     What is kept may start or end inside a multi-byte character.
 
-    Null, empty and short texts lose nothing, and neither do rows without an
-    id.  Rows that repeat an id are never compared with each other, and their
-    texts should be equal.
+    Every row is returned once.  ``lost`` is null where nothing is removed, as
+    for null, empty and short texts and rows without an id.  Rows that repeat an
+    id are never compared with each other; each loses what smaller documents
+    hold of its own text.  An input column named ``lost`` is replaced.
     """
-    texts = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text")
-    ).where(F.octet_length("text") >= length)
+    text = F.col("row").getField(text_col).cast("string")
+    rows = (
+        docs.select(
+            F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "lost")).alias("row"),
+            F.col(id_col).cast("long").alias("doc"),
+        )
+        .join(repeated_ids(docs.select(F.col(id_col).cast("long").alias("doc")), "doc"), F.col("doc") == F.col("repeated"), "left")
+        .select("row", "doc", F.when(F.col("repeated").isNull(), 0).otherwise(F.xxhash64(text)).alias("variant"))
+    )
+    texts = rows.select("doc", "variant", text.alias("text")).where((F.octet_length("text") >= length) & F.col("doc").isNotNull())
 
     keys = texts.mapInArrow(_find_keys(length), _RUN)
     same_key = Window.partitionBy("key")
@@ -262,12 +274,12 @@ def repeated_passages(
 
     size = F.sum(F.expr(f"span % {_SPAN} + {length}"))
     crowded = runs.groupBy("leader").agg(size.alias("size")).where(F.col("size") > index_bytes).select("leader", F.lit(True).alias("crowded"))
-    placed = runs.join(crowded, "leader", "left").select("doc", F.when(F.col("crowded"), F.col("key")).otherwise(F.col("leader")).alias("place"), "span")
-    per_doc = placed.groupBy("doc").agg(F.collect_list(F.struct("place", "span")).alias("runs"))
+    placed = runs.join(crowded, "leader", "left").select("doc", "variant", F.when(F.col("crowded"), F.col("key")).otherwise(F.col("leader")).alias("place"), "span")
+    per_doc = placed.groupBy("doc", "variant").agg(F.collect_list(F.struct("place", "span")).alias("runs"))
     regions = stored(
-        texts.join(per_doc, "doc")
-        .select("doc", F.col("text").cast("binary"), "runs")
-        .mapInArrow(_cut_regions(length), "doc long, place long, start long, region binary")
+        texts.join(per_doc, ["doc", "variant"])
+        .select("doc", "variant", F.col("text").cast("binary"), "runs")
+        .mapInArrow(_cut_regions(length), "doc long, variant long, place long, start long, region binary")
         .withColumn("mark", F.xxhash64("region")),
         "regions",
     )
@@ -282,18 +294,15 @@ def repeated_passages(
     )
     everywhere = F.array((F.octet_length("region") - length + 1).cast("long"))
     spans = stored(
-        regions.select("doc", "place", "start", "mark", everywhere.alias("everywhere"))
+        regions.select("doc", "variant", "place", "start", "mark", everywhere.alias("everywhere"))
         .join(matches, ["place", "mark"])
         .withColumn("spans", F.when(F.col("doc") > F.col("first_doc"), F.col("everywhere")).otherwise(F.col("spans")))
         .where(F.size("spans") > 0)
-        .groupBy("doc")
+        .groupBy("doc", "variant")
         .agg(F.collect_list(F.transform("spans", lambda s: s + F.col("start") * F.lit(int(_SPAN)))).alias("spans")),
         "repeats",
     )
     discard(regions)
 
-    return (
-        texts.join(spans, "doc")
-        .select("doc", F.col("text").cast("binary"), "spans")
-        .mapInArrow(_remove(length), "doc long, n_removed long, n_spans long, kept_text binary")
-    )
+    cut_text = F.when(F.col("spans").isNotNull(), text.cast("binary"))
+    return rows.join(spans, ["doc", "variant"], "left").select("row.*", _remove(length)(cut_text, "spans").alias("lost"))
