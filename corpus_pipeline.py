@@ -9,10 +9,11 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import mixing, near_duplicates, packing, quality_rules, repeated_passages
+from touchline.llm.numbering import repeated_ids
 from touchline.llm.storage import stored
 from touchline.llm.tokens import vocabulary_path
 from touchline.tables import read_table
@@ -21,6 +22,8 @@ from touchline.tables import read_table
 NEAR_PERCENT = 80
 #: With so many bands, a link at exactly 80 per cent goes unseen with a chance of 1 in 100,000.
 NEAR_BANDS = 12
+#: From here on, keys are hashes that tell apart rows without an id of their own.
+HASHED_KEYS = 1 << 62
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -28,19 +31,43 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
     A verdict finds its row by all that it depends on, so missing and repeated ids do no harm.
     """
-    marked = docs.withColumn("text_hash", F.xxhash64("text"))
-    judged = quality_rules.quality_rules(marked, keep_text=False)
     keys = ("doc_id", "text_hash", "lang", "source")
+    judged = quality_rules.quality_rules(
+        docs.select("doc_id", "lang", "source", "text", F.xxhash64("text").alias("text_hash")), keep_text=False
+    )
     poor = judged.where("not quality.kept").select(*(F.col(c).alias(f"poor_{c}") for c in keys)).distinct()
-    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"poor_{c}")) for c in keys))
-    return marked.join(poor, same, "left_anti").select(docs.columns)
+    own = {c: docs[c] for c in ("doc_id", "lang", "source")} | {"text_hash": F.xxhash64(docs["text"])}
+    return docs.join(poor, reduce(and_, (own[c].eqNullSafe(poor[f"poor_{c}"]) for c in keys)), "left_anti")
+
+
+def _row_keys(docs: DataFrame) -> DataFrame:
+    """The documents as ``row``, with their text and a ``key``: the id, or a hash above all usual ids if it is missing or repeated."""
+    hashed = F.xxhash64("doc_id", "text").bitwiseAND(HASHED_KEYS - 1) + HASHED_KEYS
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    return (
+        docs.select(others.alias("row"), "doc_id", "text")
+        .join(repeated_ids(docs, "doc_id"), F.col("doc_id") == F.col("repeated"), "left")
+        .select("row", "text", F.when(F.col("doc_id").isNull() | F.col("repeated").isNotNull(), hashed).otherwise(F.col("doc_id")).alias("key"))
+    )
+
+
+def _unpacked(rows: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The ``columns`` of documents from their ``row`` and text, some of them changed."""
+    return rows.select(*((changed.get(c) if c in changed else F.col("text") if c == "text" else F.col("row")[c]).alias(c) for c in columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    judged = near_duplicates.near_duplicates(docs, percent=NEAR_PERCENT, bands=NEAR_BANDS)
-    others = judged.where("not kept").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Rows without an id, or that share one, are compared like any others, and go
+    before rows whose id is their own.  Those equal in both id and text are one
+    document.
+    """
+    rows = _row_keys(docs)
+    judged = near_duplicates.near_duplicates(rows, id_col="key", percent=NEAR_PERCENT, bands=NEAR_BANDS)
+    kept = rows.join(judged.where("not kept").select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti")
+    hashed = F.col("key") >= HASHED_KEYS
+    return _unpacked(kept.where(~hashed).unionByName(kept.where(hashed).dropDuplicates(["key"])), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,13 +75,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     A character of which only a part is cut goes as a whole.
     """
-    left = F.replace(F.make_valid_utf8(F.col("kept_text").cast("string")), F.lit("�"), F.lit(""))
-    cut = repeated_passages.repeated_passages(docs).select(F.col("doc").alias("cut_id"), left.alias("left_text"))
-    joined = docs.join(cut, F.col("doc_id") == F.col("cut_id"), "left")
-    text = F.coalesce("left_text", "text")
-    return joined.withColumns(
-        {"text": text, "n_chars": F.when(F.col("cut_id").isNull(), F.col("n_chars")).otherwise(F.char_length(text))}
-    ).select(*(F.col(c).cast(docs.schema[c].dataType) for c in docs.columns))
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    rows = repeated_passages.repeated_passages(docs.select(others.alias("row"), "doc_id", "text"))
+    left = F.replace(F.make_valid_utf8(F.col("lost.kept_text").cast("string")), F.lit("\ufffd"), F.lit(""))
+    text = F.when(F.col("lost").isNull(), F.col("text")).otherwise(left)
+    size = F.when(F.col("lost").isNull(), F.col("row.n_chars")).otherwise(F.char_length(left).cast(docs.schema["n_chars"].dataType))
+    return _unpacked(rows, docs.columns, text=text, n_chars=size)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
