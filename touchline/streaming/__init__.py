@@ -6,10 +6,6 @@ checkpoint folder on shared storage, and can be stopped and restarted at any
 point: a restarted query resumes after the last committed batch, and a
 batch that ran but did not commit is replayed with the same input.
 
-Aggregating jobs publish, after every batch, the keys that batch changed
-into ``<output>/changes/batch=<id>``; a replayed batch overwrites only its
-own folder.  :func:`touchline.streaming.changelog.compact` folds them into
-a snapshot from time to time, and
-:func:`touchline.streaming.changelog.current_state` reads the newest row of
-every key.
+Spark keeps the running totals of aggregating jobs.  After every batch, all of
+them are saved in that batch's own folder, and readers take the newest one.
 """
