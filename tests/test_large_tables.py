@@ -27,3 +27,8 @@ def players(spark):
 def test_versions_are_dealt_out_before_they_are_sorted(players):
     compared, dealt = steps(quality.latest_appearances(players)).split("Exchange")
     assert "Sort" in compared and "Sort" not in dealt
+
+
+def test_suspensions_sort_no_rows_before_they_are_dealt_out(spark, players):
+    plan = steps(suspensions.suspension_watch(players, spark.createDataFrame([("C", "2024/25", 2, None, 1)], RULE)))
+    assert "WindowGroupLimit" not in plan.split("Exchange hashpartitioning(player_id")[-1]
