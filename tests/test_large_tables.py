@@ -32,3 +32,10 @@ def test_versions_are_dealt_out_before_they_are_sorted(players):
 def test_suspensions_sort_no_rows_before_they_are_dealt_out(spark, players):
     plan = steps(suspensions.suspension_watch(players, spark.createDataFrame([("C", "2024/25", 2, None, 1)], RULE)))
     assert "WindowGroupLimit" not in plan.split("Exchange hashpartitioning(player_id")[-1]
+
+
+def test_copies_are_dealt_out_before_they_are_compared(players):
+    distinct = exact_distinct(players, APPEARANCE_COPY_KEY)
+    compared, dealt = steps(distinct).split("Exchange")
+    assert "Sort" in compared and "Sort" not in dealt and "Aggregate" not in dealt
+    assert distinct.count() == 100
