@@ -39,3 +39,9 @@ def test_copies_are_dealt_out_before_they_are_compared(players):
     compared, dealt = steps(distinct).split("Exchange")
     assert "Sort" in compared and "Sort" not in dealt and "Aggregate" not in dealt
     assert distinct.count() == 100
+
+
+def test_only_orphans_are_compared_for_copies(spark, players):
+    orphans = quality.orphan_appearances(players, match_rows(spark, [("A", "h", 0, 1, 1, 1.0, 1.0)]))
+    above, below = steps(orphans).split("LeftAnti", 1)
+    assert "SortAggregate" in above and "SortAggregate" not in below
