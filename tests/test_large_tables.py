@@ -45,3 +45,10 @@ def test_only_orphans_are_compared_for_copies(spark, players):
     orphans = quality.orphan_appearances(players, match_rows(spark, [("A", "h", 0, 1, 1, 1.0, 1.0)]))
     above, below = steps(orphans).split("LeftAnti", 1)
     assert "SortAggregate" in above and "SortAggregate" not in below
+
+
+def test_history_deals_out_its_versions_once(players):
+    updates = players.withColumns({"changed_at": F.col("loaded_at"), "change": F.lit("upsert")})
+    versions = restatements._in_time(restatements.versions(players, updates))
+    assert steps(versions).count("Exchange") == 1
+    assert versions.count() == 100 and versions.where("corrected").isEmpty()

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.dedupe import drop_appearance_copies
 from touchline.plans.current import APPEARANCE_COLUMNS, APPEARANCE_SCHEMA, KEY, MERGE_APPEARANCE_UPDATES_SQL
 from touchline.plans.quality import LATEST_APPEARANCES_SQL
-from touchline.workspace import ensure_checkpoint_dir, path_exists
+from touchline.workspace import ensure_checkpoint_dir, fresh_folder, path_exists
 
 _VALUES = [c for c in APPEARANCE_COLUMNS if c not in KEY and c != "loaded_at"]
 HISTORY_COLUMNS = [*KEY, "valid_from", "valid_to", *_VALUES]
@@ -24,19 +23,22 @@ _TOTALS = "player_id bigint, " + ", ".join(f"{f} bigint" for f in FIGURES) + ",
 
 
 def versions(appearances: DataFrame, updates: DataFrame) -> DataFrame:
-    """What each delivered row and each correction says, from when; deletions are marked ``removed``."""
+    """What each delivered row and each correction says, from when; deletions are marked ``removed``, copies stay."""
     no, removed = F.lit(False), F.col("change") == "delete"
-    delivered = drop_appearance_copies(appearances).withColumns({"valid_from": F.col("loaded_at"), "removed": no, "corrected": no})
+    delivered = appearances.withColumns({"valid_from": F.col("loaded_at"), "removed": no, "corrected": no})
     corrected = updates.withColumns({"valid_from": F.col("changed_at"), "removed": removed, "corrected": F.lit(True)})
     columns = [*KEY, "valid_from", *_VALUES, "removed", "corrected"]
     return delivered.select(*columns).union(corrected.select(*columns))
 
 
 def _in_time(rows: DataFrame) -> DataFrame:
-    """One row per appearance and instant, valid until the next; a delivered row wins over a correction."""
+    """One row per appearance and instant, valid until the next; a delivered row wins over a correction.
+
+    All versions of an appearance are brought together once, for both steps.
+    """
     instant = Window.partitionBy(*KEY, "valid_from").orderBy("corrected")
     following = Window.partitionBy(*KEY).orderBy("valid_from")
-    first = rows.withColumn("place", F.row_number().over(instant)).where("place = 1").drop("place")
+    first = rows.repartition(*KEY).withColumn("place", F.row_number().over(instant)).where("place = 1").drop("place")
     return first.withColumn("valid_to", F.lead("valid_from").over(following))
 
 
@@ -59,8 +61,12 @@ def record_versions(spark: SparkSession, path: str, appearances: DataFrame, upda
         months = new.join(known, instant, "left_anti").select("month").distinct().checkpoint()
         if months.isEmpty():
             return
-        new = new.unionByName(stored.drop("valid_to")).join(months, "month", "left_semi")
-    rows = _in_time(new).checkpoint()
+        # The months are read from the files that they replace, so they are written elsewhere first.
+        staging = fresh_folder(spark, "history-staging")
+        _in_time(new.unionByName(stored.drop("valid_to")).join(months, "month", "left_semi")).write.parquet(staging)
+        rows = spark.read.parquet(staging)
+    else:
+        rows = _in_time(new)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
 
 
