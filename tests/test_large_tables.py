@@ -52,3 +52,9 @@ def test_history_deals_out_its_versions_once(players):
     versions = restatements._in_time(restatements.versions(players, updates))
     assert steps(versions).count("Exchange") == 1
     assert versions.count() == 100 and versions.where("corrected").isEmpty()
+
+
+def test_only_rows_with_a_change_are_joined_with_it(players):
+    changes = players.where("player_id = 1 and minutes = 90").limit(3)
+    marked = current._marked(players.distinct(), changes).where("_marked")
+    assert marked.count() == changes.distinct().count()
