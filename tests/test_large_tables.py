@@ -58,3 +58,11 @@ def test_only_rows_with_a_change_are_joined_with_it(players):
     changes = players.where("player_id = 1 and minutes = 90").limit(3)
     marked = current._marked(players.distinct(), changes).where("_marked")
     assert marked.count() == changes.distinct().count()
+
+
+def test_appended_rows_are_dealt_out_once(spark, players, scratch_dir):
+    table, mark = f"{scratch_dir}/table", f"{scratch_dir}/mark"
+    players.where("player_id = 1").distinct().write.parquet(table)
+    pending = current.pending_rows(spark, players, table, mark)
+    assert steps(pending).count("Exchange") == 1
+    assert pending.count() == 50 and pending.where("player_id = 1").isEmpty()
