@@ -66,3 +66,12 @@ def test_appended_rows_are_dealt_out_once(spark, players, scratch_dir):
     pending = current.pending_rows(spark, players, table, mark)
     assert steps(pending).count("Exchange") == 1
     assert pending.count() == 50 and pending.where("player_id = 1").isEmpty()
+
+
+@pytest.mark.parametrize("mean", [0.0, 0.4, 2.7, 29.0, 300.0])
+def test_goals_follow_their_distribution(mean):
+    bounds = title_odds.goal_bounds(np.array([mean]))[0]
+    goals = title_odds.poisson_draws(np.random.default_rng(1), mean, bounds, 400_000)
+    margin = 5 * (mean / len(goals)) ** 0.5
+    assert abs(goals.mean() - mean) <= margin and abs((goals == 0).mean() - np.exp(-mean)) < 0.005
+    assert abs(goals.var() - mean) <= 0.02 * mean

@@ -13,8 +13,37 @@ from touchline.operators import distinct_match_pairs
 
 #: Seasons played anew; odds are then within 0.02 of the truth but for one team in many millions.
 REPLAYS = 20_000
-#: Match results held at once.
+#: Team results held at once.
 HELD_RESULTS = 2_000_000
+#: Equal parts of the range of random numbers; most parts belong to one number of goals.
+PART_STARTS = np.arange(0, 2**32 + 1, 2**22, dtype=np.float64)
+#: Above this mean, goals are drawn without a table.
+TABLE_MEAN = 30.0
+
+
+def goal_bounds(means: np.ndarray) -> np.ndarray:
+    """Per mean, where the range of 32-bit numbers passes from each number of goals to the next."""
+    terms = np.minimum(means, TABLE_MEAN)[:, None] / np.arange(1, 128)
+    chances = np.cumprod(np.hstack([np.exp(-np.minimum(means, TABLE_MEAN))[:, None], terms]), axis=1)
+    return np.minimum(np.cumsum(chances, axis=1), 1.0) * 2.0**32
+
+
+def poisson_draws(random: np.random.Generator, mean: float, bounds: np.ndarray, count: int) -> np.ndarray:
+    """``count`` independent Poisson numbers.
+
+    Each takes one 32-bit random number, whose place among the ``bounds`` of its
+    mean is the number of goals.  A table answers that for whole parts of the
+    range; only numbers in a part that holds a boundary are searched for.
+    """
+    if mean > TABLE_MEAN:
+        return random.poisson(mean, count)
+    edges = np.searchsorted(bounds, PART_STARTS, side="right")
+    goals = np.where(edges[:-1] == edges[1:], edges[:-1], -1).astype(np.int32)
+    drawn = random.integers(0, 2**32, count, dtype=np.uint32)
+    found = goals.take(drawn >> np.uint32(22))
+    unclear = np.flatnonzero(found < 0)
+    found[unclear] = np.minimum(np.searchsorted(bounds, drawn[unclear].astype(np.float64), side="right"), 127)
+    return found
 
 
 def title_shares(
@@ -23,19 +52,25 @@ def title_shares(
     """Each team's share of ``replays`` titles; teams are numbered in the order that breaks ties."""
     random = np.random.default_rng(seed)
     titles = np.zeros(teams, dtype=np.int64)
-    at_home, guests = (np.equal.outer(np.arange(teams), side).astype(np.float64) for side in (home, away))
-    step = max(1, HELD_RESULTS // len(home))
+    step = max(1, HELD_RESULTS // teams)
+    home_bounds, away_bounds = goal_bounds(home_xg), goal_bounds(away_xg)
+    kind = np.int32 if max(home_xg.max(), away_xg.max()) <= TABLE_MEAN else np.int64
     for done in range(0, replays, step):
-        shape = (len(home), min(step, replays - done))
-        scored = random.poisson(home_xg[:, None], shape).astype(np.float64)
-        conceded = random.poisson(away_xg[:, None], shape).astype(np.float64)
-        won, drawn = scored > conceded, scored == conceded
-        points = at_home @ (3.0 * won + drawn) + guests @ (3.0 * ~(won | drawn) + drawn)
-        goals = at_home @ scored + guests @ conceded
-        difference = 2 * goals - (at_home + guests) @ (scored + conceded)
+        count = min(step, replays - done)
+        points, difference, goals = np.zeros((3, teams, count), dtype=kind)
+        for host, guest, *chances in zip(home, away, home_xg, home_bounds, away_xg, away_bounds):
+            scored, conceded = (poisson_draws(random, *side, count) for side in (chances[:2], chances[2:]))
+            margin = scored - conceded
+            sign = np.sign(margin)
+            points[host] += 1 + sign + (sign > 0)
+            points[guest] += 1 - sign + (sign < 0)
+            difference[host] += margin
+            difference[guest] -= margin
+            goals[host] += scored
+            goals[guest] += conceded
         leading = np.ones_like(points, dtype=bool)
         for figure in (points, difference, goals):
-            leading &= figure == np.where(leading, figure, -np.inf).max(axis=0)
+            leading &= figure == np.where(leading, figure, np.iinfo(kind).min).max(axis=0)
         titles += np.bincount(leading.argmax(axis=0), minlength=teams)
     return titles / replays
 
