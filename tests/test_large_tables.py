@@ -75,3 +75,9 @@ def test_goals_follow_their_distribution(mean):
     margin = 5 * (mean / len(goals)) ** 0.5
     assert abs(goals.mean() - mean) <= margin and abs((goals == 0).mean() - np.exp(-mean)) < 0.005
     assert abs(goals.var() - mean) <= 0.02 * mean
+
+
+def test_line_ups_of_a_season_are_one_row(spark, players):
+    matches = match_rows(spark, [("A", "h", day, 2, 1, 1.0, 1.0) for day in range(50)])
+    (block,) = impact._blocks(impact._lineups(matches, players)).collect()
+    assert block.players == [1, 2] and len(block.game) == 100 and set(block.game) == set(range(50))
