@@ -34,6 +34,16 @@ def test_suspensions_sort_no_rows_before_they_are_dealt_out(spark, players):
     assert "WindowGroupLimit" not in plan.split("Exchange hashpartitioning(player_id")[-1]
 
 
+def test_only_cards_take_their_match_along_to_find_the_latest_version(spark, players):
+    later = players.withColumns({"loaded_at": F.expr("loaded_at + interval 1 day"), "yellows": F.lit(0)})
+    booked = players.withColumn("yellows", F.lit(1))
+    rules = spark.createDataFrame([("C", "2024/25", 2, None, 1)], RULE)
+    watch = suspensions.suspension_watch(booked.union(later.where("player_id = 1")), rules)
+    sent = steps(suspensions.suspension_watch(players, rules)).split("Exchange hashpartitioning(player_id")[-1].splitlines()[1]
+    assert "AS carded" in sent and sent.split("yellows")[0].count(",") == 3
+    assert [(row.player_id, row.yellows) for row in watch.collect()] == [(2, 50)]
+
+
 def test_copies_are_dealt_out_before_they_are_compared(players):
     distinct = exact_distinct(players, APPEARANCE_COPY_KEY)
     compared, dealt = steps(distinct).split("Exchange")

@@ -15,12 +15,18 @@ def suspension_watch(players: DataFrame, rules: DataFrame) -> DataFrame:
     ``until_gameweek``, or of the whole season where that is null; matches
     without a gameweek count only then.  Cards add up across a player's teams.
     ``yellows`` is the total over all matches that the threshold covers.
+
+    Every row takes part in the search for the latest version, but only rows
+    with a yellow card, about one in ten, take more than their key along.
     """
     thresholds = rules.distinct().select(
         "competition", "season", F.col("yellows").alias("threshold"), "until_gameweek", "ban_matches"
     )
+    told = F.struct("competition", "season", "player", "team", "opponent", "gameweek", "yellows")
+    versions = players.select("player_id", "kickoff", "loaded_at", F.when(F.col("yellows") > 0, told).alias("carded"))
+    latest = latest_appearances(versions).where("carded is not null").select("player_id", "kickoff", "carded.*")
     covered = F.col("until_gameweek").isNull() | (F.col("gameweek") <= F.col("until_gameweek"))
-    carded = latest_appearances(players).where(F.col("yellows") > 0).join(thresholds, ["competition", "season"]).where(covered)
+    carded = latest.join(thresholds, ["competition", "season"]).where(covered)
     counted = Window.partitionBy("competition", "season", "player_id", "threshold").orderBy("kickoff")
     so_far = F.sum("yellows").over(counted.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = F.sum("yellows").over(counted.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
