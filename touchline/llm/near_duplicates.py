@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm import text_hashing as th
 from touchline.llm.components import connected_components
+from touchline.llm.selection import chosen
 from touchline.llm.storage import discard, stored
 
 SHINGLE_WORDS = 5
@@ -219,7 +220,7 @@ def near_duplicates(
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("doc", "leader", F.least("own", "with").alias("block"), F.greatest("own", "with").alias("other"))
     )
-    sets = texts.join(members.select("doc").distinct(), "doc", "left_semi").mapInArrow(_set_rows, "doc long, shingles binary")
+    sets = chosen(texts, "doc", members).mapInArrow(_set_rows, "doc long, shingles binary")
     links = (
         placed.join(sets, "doc")
         .repartition("leader", "block", "other")
