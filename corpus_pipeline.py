@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm import mixing, near_duplicates, packing, quality_rules, repeated_passages
 from touchline.llm.numbering import repeated_ids
+from touchline.llm.selection import marked
 from touchline.llm.storage import stored
 from touchline.llm.tokens import vocabulary_path
 from touchline.tables import read_table
@@ -65,9 +66,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """
     rows = _row_keys(docs)
     judged = near_duplicates.near_duplicates(rows, id_col="key", percent=NEAR_PERCENT, bands=NEAR_BANDS)
-    kept = rows.join(judged.where("not kept").select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti")
-    hashed = F.col("key") >= HASHED_KEYS
-    return _unpacked(kept.where(~hashed).unionByName(kept.where(hashed).dropDuplicates(["key"])), docs.columns)
+    copies = judged.where("not kept").select(F.col("doc_id").alias("key")).distinct()
+    rows = marked(rows, "key", copies)
+    doubtful = F.col("wanted") | (F.col("key") >= HASHED_KEYS)
+    kept = rows.where(doubtful).join(copies, "key", "left_anti").dropDuplicates(["key"])
+    return _unpacked(rows.where(~doubtful).unionByName(kept), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

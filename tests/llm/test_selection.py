@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from touchline.llm.selection import chosen, marked
 
 
@@ -17,3 +18,11 @@ def test_wanted_rows_are_found_without_moving_any(spark):
     assert chosen(rows, "key", wanted.limit(0)).isEmpty()
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(key" not in plan and "SortMergeJoin" not in plan
+
+
+def test_only_possible_copies_are_looked_up_among_near_duplicates(spark):
+    rows = [(k, f"made up text number {k % 3}", "en", "a", 0) for k in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left._jdf.queryExecution().executedPlan().toString().count("LeftAnti") == 1
+    assert sorted(r.doc_id for r in left.collect()) == [0, 1, 2]
