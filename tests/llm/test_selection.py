@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from touchline.llm import token_groups
 from touchline.llm.selection import chosen, marked
 
 
@@ -20,6 +21,11 @@ def test_wanted_rows_are_found_without_moving_any(spark):
     assert "Exchange hashpartitioning(key" not in plan and "SortMergeJoin" not in plan
 
 
+def test_tokens_that_only_copies_share_are_their_sets_own(spark):
+    tokens = spark.createDataFrame([(1, 10), (1, 11), (1, 10), (1, 11), (2, 11), (2, 12)], "key long, token long")
+    assert sorted(map(tuple, token_groups._alone(tokens).collect())) == [(1, 1), (2, 1)]
+
+
 def test_only_possible_copies_are_looked_up_among_near_duplicates(spark):
     rows = [(k, f"made up text number {k % 3}", "en", "a", 0) for k in range(5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from touchline.llm import text_hashing as th
 from touchline.llm.components import connected_components
 from touchline.llm.near_duplicates import shingle_sets
+from touchline.llm.selection import chosen
 from touchline.llm.storage import discard, stored
 
 SIMILARITY_PERCENT = 80
@@ -97,9 +98,9 @@ def _from_sets(texts: DataFrame, make: Callable, schema: str) -> DataFrame:
 
 
 def _alone(tokens: DataFrame) -> DataFrame:
-    """``(key, alone)``: how many of a document's tokens no other document has."""
-    holders = tokens.groupBy("token").agg(F.count("*").alias("holders"), F.min("key").alias("key"))
-    return holders.where("holders = 1").groupBy("key").agg(F.count("*").alias("alone"))
+    """``(key, alone)``: how many of a set's tokens no other set has, however many documents share the set."""
+    holders = tokens.groupBy("token").agg(F.min("key").alias("key"), F.max("key").alias("last"))
+    return holders.where("key = last").groupBy("key").agg(F.count("*").alias("alone"))
 
 
 class TokenGroup:
@@ -248,13 +249,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     outlines = stored(outlines, "outlines")
     distinct = outlines.where("doc is not null and n_shingles > 0").groupBy("key", "tried", "needed").agg(F.min("doc").alias("doc"))
 
-    first_texts = texts.join(distinct.select("doc"), "doc", "left_semi")
-    alone = _alone(_from_sets(first_texts, _tried_tokens(percent), "key long, token long"))
+    alone = _alone(_from_sets(texts.where("doc is not null"), _tried_tokens(percent), "key long, token long"))
     promising = distinct.join(alone, "key", "left").where("tried - coalesce(alone, 0) >= needed")
     promising = stored(promising.select("key", "doc"), "promising")
 
-    some_texts = texts.join(promising.select("doc"), "doc", "left_semi")
-    some_sets = _from_sets(some_texts, _whole_sets, "key long, tokens array<long>, firsts array<long>")
+    some_sets = _from_sets(chosen(texts, "doc", promising.select("doc")), _whole_sets, "key long, tokens array<long>, firsts array<long>")
     some_sets = stored(some_sets.join(promising.select("key"), "key", "left_semi").dropDuplicates(["key"]), "token-sets")
     alone = _alone(some_sets.select("key", F.explode("tokens").alias("token")))
     enough = F.lit(100) * (F.size("tokens") - F.coalesce("alone", F.lit(0))) >= percent * F.size("tokens")
