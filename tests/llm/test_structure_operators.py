@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.llm import conversation_repair, manifest, token_groups
+from touchline.llm.storage import stored
 
 FIELDS = ["doc_id", "lang", "text"]
 
@@ -155,3 +156,25 @@ def test_similar_documents_with_odd_ids(spark):
     found = sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in token_groups.similar_documents(table).collect())
     assert [f[2] for f in found] == [None, 5, 5, 5, 5]
     assert token_groups.similar_documents(table.limit(0)).count() == 0
+
+
+def test_documents_that_are_almost_similar_do_not_meet_as_pairs(spark, monkeypatch):
+    rows = {}
+
+    def counted(table, label):
+        result = stored(table, label)
+        rows[label] = max(rows.get(label, 0), result.count())
+        return result
+
+    monkeypatch.setattr(token_groups, "stored", counted)
+    # Made-up copies of one text with three words changed in each, so that any two share less than 80 per cent.
+    rng = random.Random(3)
+    texts = []
+    for changed in {tuple(sorted(rng.sample(range(5, 170, 5), 3))) for _ in range(300)}:
+        words = [f"w{k}" for k in range(174)]
+        for k in changed:
+            words[k] = f"changed{len(texts)}"
+        texts.append(" ".join(words))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert token_groups.similar_documents(table).where("doc_id = component_id").count() == len(texts)
+    assert max(rows.values()) < len(texts) * (len(texts) - 1) / 4

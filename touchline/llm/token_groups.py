@@ -4,16 +4,16 @@ A document is the set of its distinct five-word shingles.  Documents that are
 found similar at once are put into one group, and the group's tokens are kept
 together: a column of the token-group matrix.  No member can share more
 tokens with a document than the whole group does.  So a document first counts
-its tokens in the group, and only if there are enough of them is the group
-opened and its members compared one by one.
+its tokens in every group that it meets, and only a group with enough of them
+is opened and its members compared one by one.
 
 The join is exact.  Two bounds keep it away from most of the table:
 
 - a document whose tokens occur hardly anywhere else is similar to none.  That
   is first tried on a part of its tokens, then on all of them;
-- two similar documents share several of their first tokens, in any fixed
-  order, so a document visits only the groups that have enough of those.
-  Common tokens come last in that order.
+- two similar documents share one of their first tokens, in any fixed order.
+  The rarest come first, so few others have them.  Documents that share one are
+  sent to a common place and meet there, never as pairs.
 """
 
 from __future__ import annotations
@@ -23,12 +23,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm import text_hashing as th
 from touchline.llm.components import connected_components
-from touchline.llm.near_duplicates import shingle_sets
+from touchline.llm.near_duplicates import shingle_sets, whole_groups
 from touchline.llm.selection import chosen
 from touchline.llm.storage import discard, stored
 
@@ -37,9 +37,7 @@ SIMILARITY_PERCENT = 80
 FIRST_PART = 10
 #: Orders in which a document's first token decides whom it may be grouped with.
 GROUPINGS = 2
-#: The most common tokens, at most this many, come last in the order of tokens.
-COMMON_TOKENS = 200_000
-#: Tokens of a group's members together, and documents that visit a group in one task.
+#: Tokens of the documents in one block of a meeting place, and documents compared with a leader in one task.
 GROUP_TOKENS = 500_000
 GROUP_VISITS = 5_000
 
@@ -103,128 +101,177 @@ def _alone(tokens: DataFrame) -> DataFrame:
     return holders.where("key = last").groupBy("key").agg(F.count("*").alias("alone"))
 
 
-class TokenGroup:
-    """The members of a group and the union of their tokens."""
+class TokenGroups:
+    """Groups of documents and the matrix of which group holds which token.
 
-    def __init__(self, members: list[tuple[int, np.ndarray]]):
-        self.keys = [key for key, _ in members]
-        self.sizes = np.array([len(tokens) for _, tokens in members])
-        self.firsts = np.cumsum(self.sizes) - self.sizes
-        self.union, self.places = np.unique(np.concatenate([tokens for _, tokens in members]), return_inverse=True)
+    ``components`` names each document's group, in ascending order.
+    """
 
-    def similar_member(self, tokens: np.ndarray, percent: int) -> int | None:
-        """The key of a member that is similar to a document; the group stays closed if it holds too few of its tokens."""
-        place = np.minimum(np.searchsorted(self.union, tokens), len(self.union) - 1)
-        held = place[self.union[place] == tokens]
-        if 100 * len(held) < percent * len(tokens):
-            return None
-        marked = np.zeros(len(self.union), dtype=np.int64)
-        marked[held] = 1
-        shared = np.add.reduceat(marked[self.places], self.firsts)
-        similar = np.flatnonzero(100 * shared >= percent * (self.sizes + len(tokens) - shared))
-        return self.keys[similar[0]] if len(similar) else None
+    def __init__(self, keys: np.ndarray, components: np.ndarray, token_sets: list[np.ndarray]):
+        self.keys = keys
+        self.sizes = np.array([len(tokens) for tokens in token_sets])
+        self.ends = np.cumsum(self.sizes)
+        self.components, first_members, members = np.unique(components, return_index=True, return_counts=True)
+        self.members = [slice(first, first + count) for first, count in zip(first_members, members)]
+        self.smallest = np.minimum.reduceat(self.sizes, first_members)
+        self.tokens, self.places = np.unique(np.concatenate(token_sets), return_inverse=True)
+        groups = len(self.components)
+        cells = np.unique(self.places * groups + np.repeat(np.repeat(np.arange(groups), members), self.sizes))
+        self.holders = cells % groups
+        self.bounds = np.searchsorted(cells, np.arange(len(self.tokens) + 1) * groups)
+        self.marked = np.zeros(len(self.tokens), dtype=np.int64)
+
+    def _held(self, tokens: np.ndarray) -> np.ndarray:
+        place = np.minimum(np.searchsorted(self.tokens, tokens), len(self.tokens) - 1)
+        return place[self.tokens[place] == tokens]
+
+    def promising(self, tokens: np.ndarray, percent: int) -> np.ndarray:
+        """The groups that hold enough of a document's tokens for a member to be similar to it."""
+        held = self._held(tokens)
+        lengths = self.bounds[held + 1] - self.bounds[held]
+        steps = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        shared = np.bincount(self.holders[np.repeat(self.bounds[held], lengths) + steps], minlength=len(self.components))
+        return np.flatnonzero((100 + percent) * shared >= percent * (self.smallest + len(tokens)))
+
+    def similar_member(self, group: int, tokens: np.ndarray, percent: int) -> int | None:
+        """The key of a member of one group that is similar to a document."""
+        members = self.members[group]
+        sizes, ends = self.sizes[members], self.ends[members]
+        first = ends[0] - sizes[0]
+        held = self._held(tokens)
+        self.marked[held] = 1
+        shared = np.add.reduceat(self.marked[self.places[first : ends[-1]]], ends - sizes - first)
+        self.marked[held] = 0
+        similar = np.flatnonzero(100 * shared >= percent * (sizes + len(tokens) - shared))
+        return self.keys[members][similar[0]] if len(similar) else None
+
+
+def links_across_groups(waiting: pd.DataFrame, coming: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
+    """Links that connect the groups of ``coming`` documents with those of ``waiting`` ones.
+
+    Both are ``key, component, tokens``, by ascending component.  Groups that
+    are connected already are not compared again.
+    """
+    groups = TokenGroups(waiting["key"].to_numpy(), waiting["component"].to_numpy(), list(waiting["tokens"]))
+    names = np.union1d(groups.components, coming["component"])
+    label, place = np.arange(len(names)), np.searchsorted(names, groups.components)
+    links = []
+    for key, own, tokens in zip(coming["key"], np.searchsorted(names, coming["component"]), coming["tokens"]):
+        for group in groups.promising(tokens, percent):
+            if label[place[group]] == label[own]:
+                continue
+            found = groups.similar_member(group, tokens, percent)
+            if found is not None:
+                links.append((key, found))
+                label[label == label[place[group]]] = label[own]
+    return links
 
 
-def _visit(percent: int) -> Callable:
+def _meet(percent: int) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        at, members, group = None, [], None
+        table = ["place", "block", "other"]
+        for whole in whole_groups(batches, table):
+            for (_, block, other), rows in whole.groupby(table, sort=False):
+                waiting, coming = rows[rows["own"] == block], rows[rows["own"] == other]
+                if len(waiting) and len(coming):
+                    yield pd.DataFrame(links_across_groups(waiting, coming, percent), columns=["a", "b"], dtype="int64")
+
+    return run
+
+
+def _follow(percent: int) -> Callable:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at, leader = None, None
         for batch in batches:
             links = []
-            places = zip(batch["component"], batch["block"], batch["share"])
-            for place, visits, key, tokens in zip(places, batch["visits"], batch["key"], batch["tokens"]):
+            for place, key, tokens in zip(zip(batch["leader"], batch["share"]), batch["key"], batch["tokens"]):
                 if place != at:
-                    at, members, group = place, [], None
-                if not visits:
-                    members.append((key, tokens))
+                    at, leader = place, tokens
                     continue
-                group = group or TokenGroup(members)
-                found = group.similar_member(tokens, percent)
-                if found is not None:
-                    links.append((key, found))
+                shared = len(np.intersect1d(leader, tokens, assume_unique=True))
+                if 100 * shared >= percent * (len(leader) + len(tokens) - shared):
+                    links.append((key, place[0]))
             yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return run
 
 
-def _links(visits: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between documents and members of the groups that they visit, at most one for each visit.
+def _grouped(sets: DataFrame, percent: int) -> DataFrame:
+    """Links of documents to the first one with the same first token, in several orders of tokens.
 
-    ``visits`` and ``members`` are ``key, component, block``.  A group with very
-    many visitors is copied to several tasks, each of which takes a share of them.
+    A leader with very many followers is copied to several tasks, each of which
+    takes a share of them.
     """
-    group = ["component", "block"]
-    shares = visits.groupBy(group).agg(F.ceil(F.count("*") / GROUP_VISITS).cast("int").alias("shares"))
+    firsts = sets.select("key", F.posexplode("firsts").alias("order", "first"))
+    leaders = firsts.groupBy("order", "first").agg(F.min("key").alias("leader"))
+    led = firsts.join(leaders, ["order", "first"]).where("key <> leader").select("key", "leader").distinct()
+    shares = led.groupBy("leader").agg(F.ceil(F.count("*") / GROUP_VISITS).cast("int").alias("shares"))
     one, every = F.pmod(F.xxhash64("key"), "shares").cast("int"), F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
-    coming = visits.join(shares, group).select("key", *group, one.alias("share"), F.lit(True).alias("visits"))
-    waiting = members.join(shares, group).select("key", *group, every.alias("share"), F.lit(False).alias("visits"))
-    place = [*group, "share"]
+    followers = led.join(shares, "leader").select("key", "leader", one.alias("share"), F.lit(True).alias("follows"))
+    first = shares.select(F.col("leader").alias("key"), "leader", every.alias("share"), F.lit(False).alias("follows"))
     return (
-        coming.union(waiting)
+        followers.union(first)
         .join(sets.select("key", "tokens"), "key")
-        .repartition(*place)
-        .sortWithinPartitions(*place, "visits")
-        .mapInPandas(_visit(percent), "a long, b long")
+        .repartition("leader", "share")
+        .sortWithinPartitions("leader", "share", "follows")
+        .mapInPandas(_follow(percent), "a long, b long")
     )
 
 
-def _grouped(sets: DataFrame, percent: int) -> DataFrame:
-    """Links of documents to the first one with the same first token, in several orders of tokens."""
-    firsts = sets.select("key", F.posexplode("firsts").alias("order", "first"))
-    leaders = firsts.groupBy("order", "first").agg(F.min("key").alias("component"))
-    led = firsts.join(leaders, ["order", "first"]).where("key <> component")
-    visits = led.select("key", "component", F.lit(0).alias("block")).distinct()
-    members = visits.select(F.col("component").alias("key"), "component", "block").distinct()
-    return _links(visits, members, sets, percent)
-
-
-def _common_tokens(sets: DataFrame) -> np.ndarray:
-    """The tokens that make up more than one in :data:`COMMON_TOKENS` of all, of which there can be no more than that."""
-    holders = sets.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("holders"))
-    total = sets.agg(F.sum(F.size("tokens"))).first()[0] or 0
-    found = holders.where(F.col("holders") > max(1, total // COMMON_TOKENS)).select("token").toArrow()
-    return np.sort(found.column("token").to_numpy())
+def _first_tokens(sets: DataFrame, percent: int) -> DataFrame:
+    """``key, size, token, early``: the first tokens of every set, the rarest coming first.
 
+    The first token that two similar sets have in common is among these in both,
+    and it is an early one in the smaller set.
+    """
+    tokens = sets.select("key", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    holders = tokens.groupBy("token").agg(F.count("*").alias("holders"))
+    rarest = Window.partitionBy("key").orderBy("holders", "token")
+    missing = F.col("size") * (100 - percent)
+    return (
+        tokens.join(holders, "token")
+        .withColumn("before", F.row_number().over(rarest) - 1)
+        .where(F.col("before") <= F.floor(missing / 100))
+        .select("key", "size", "token", (F.col("before") <= F.floor(missing / (100 + percent))).alias("early"))
+    )
 
-def _first_tokens(common: np.ndarray, percent: int) -> Callable:
-    def first(tokens: np.ndarray) -> np.ndarray:
-        taken = len(tokens) - _least_shared(len(tokens), percent) + int(_first_part(len(tokens)))
-        place = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
-        last = common[place] == tokens if len(common) else np.zeros(len(tokens), dtype=bool)
-        return np.concatenate([tokens[~last], tokens[last]])[:taken]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if batch.empty:
-                continue
-            chosen = [first(tokens) for tokens in batch["tokens"]]
-            size = batch["tokens"].map(len)
-            rows = batch.drop(columns="tokens").assign(size=size, needed=_first_part(_least_shared(size.to_numpy(), percent)))
-            yield rows.loc[batch.index.repeat([len(c) for c in chosen])].assign(token=np.concatenate(chosen))
+def _meetings(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """``key, component, size, place``: where documents meet all those of other groups that may be similar.
 
-    return run
+    All holders of a first token meet at the place named after the smallest of
+    their groups, so a document has a row for each place and not for each
+    document or group that it meets.
+    """
+    first = _first_tokens(sets, percent).join(components.withColumnRenamed("node", "key"), "key", "left")
+    first = stored(first.withColumn("component", F.coalesce("component", "key")), "first-tokens")
+    spread = F.min("component").alias("place"), F.max("component").alias("last"), F.max("early").alias("early")
+    places = first.groupBy("token").agg(*spread).where("early and place < last").select("token", "place")
+    meetings = stored(first.join(places, "token").select("key", "component", "size", "place").distinct(), "meetings")
+    discard(first)
+    return meetings
 
 
 def _across_groups(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Links between documents of different groups."""
-    placed = sets.join(components.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    blocks = placed.groupBy("component").agg(F.ceil(F.sum(F.size("tokens")) / GROUP_TOKENS).alias("blocks"))
-    members = placed.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
-    first = _first_tokens(_common_tokens(sets), percent)
-    schema = "key long, component long, block int, size long, needed long, token long"
-    entries = stored(members.select("key", "component", "block", "tokens").mapInPandas(first, schema), "first-tokens")
-    sizes = F.min("size").alias("smallest"), F.max("size").alias("largest")
-    matrix = entries.groupBy("token", "component", "block").agg(*sizes)
-    visits = (
-        entries.select("key", "token", "size", "needed", F.col("component").alias("own"))
-        .join(matrix, "token")
-        .where("component < own")
-        .where((F.col("largest") * 100 >= F.col("size") * percent) & (F.col("smallest") * percent <= F.col("size") * 100))
-        .groupBy("key", "component", "block", "needed")
-        .agg(F.count("*").alias("met"))
-        .where("met >= needed")
-        .select("key", "component", "block")
+    """Links between documents of different groups.
+
+    A place with very many tokens is cut into blocks, and every two blocks meet
+    in a task of their own.
+    """
+    meetings = _meetings(sets, components, percent)
+    blocks = meetings.groupBy("place").agg(F.ceil(F.sum("size") / GROUP_TOKENS).cast("int").alias("blocks"))
+    table = ["place", "block", "other"]
+    return (
+        meetings.join(blocks, "place")
+        .withColumn("own", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"block": F.least("own", "with"), "other": F.greatest("own", "with")})
+        .select("key", "component", *table, "own")
+        .join(sets.select("key", "tokens"), "key")
+        .repartition(*table)
+        .sortWithinPartitions(*table, "component")
+        .mapInPandas(_meet(percent), "a long, b long")
     )
-    return _links(stored(visits, "visits"), members.select("key", "component", "block"), sets, percent)
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = SIMILARITY_PERCENT) -> DataFrame:
